@@ -71,10 +71,12 @@ def score_accounts(clean: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) ->
 def review_queue(scored: DataFrame, tier: str = "High") -> DataFrame:
     """Every row of ``tier`` with all columns, highest score first, no limit.
 
-    Ties are broken by user_id so the order is reproducible.  The sort is
-    a range-partitioned distributed sort; nothing is gathered to one task.
+    Ties are broken by user_id and then the other columns, so the order
+    is reproducible.  The sort is a range-partitioned distributed sort;
+    nothing is gathered to one task.
     """
-    return scored.where(F.col("risk_tier") == tier).orderBy(F.desc("risk_score"), F.asc("user_id"))
+    rest = [F.col(c).asc_nulls_first() for c in scored.columns if c not in ("risk_score", "user_id")]
+    return scored.where(F.col("risk_tier") == tier).orderBy(F.desc("risk_score"), F.asc("user_id"), *rest)
 
 
 def rule_summary(scored: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:

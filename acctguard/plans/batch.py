@@ -339,8 +339,7 @@ def raw_to_review_queue(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or work_path(spark, "raw_to_review_queue")
     cleaned = run_clean_job(spark, accounts.raw_accounts(spark, tables_dir), os.path.join(out_dir, "clean"))
     scored = run_score_job(spark, spark.read.parquet(cleaned.clean_path), os.path.join(out_dir, "score"))
-    queue = spark.read.parquet(scored.review_queue_path)
-    return queue.select(*SCORED_COLUMNS).orderBy(F.desc("risk_score"), F.asc("user_id"))
+    return scoring.review_queue(read_scored_table(spark, scored.review_queue_path))
 
 
 def analysis_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -76,7 +76,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read headed CSV with a declared schema.
 
     Integer columns are read as doubles first and then cast, so a count
-    written as ``2.0`` is kept instead of silently turning null.
+    written as ``2.0`` is kept instead of silently turning null.  Spaces
+    around values are kept: an address with a trailing space is another
+    address.
     """
     as_read = T.StructType(
         [
@@ -87,6 +89,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     df = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
         .schema(as_read)
@@ -100,6 +104,8 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
