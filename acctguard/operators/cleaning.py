@@ -144,6 +144,18 @@ def fill_with(df: DataFrame, fills: DataFrame, columns: tuple[str, ...] = NUMERI
     return _replace(df, {c: F.coalesce(F.col(c).cast("double"), values.getField(c)) for c in columns})
 
 
+def fill_with_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
+    """Replace nulls with fixed fill values (for plans that cannot hold a subquery, such as streams)."""
+    return _replace(
+        df,
+        {
+            c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double"))
+            for c, v in values.items()
+            if c in df.columns
+        },
+    )
+
+
 def impute_median(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Fill nulls in every numeric column with its exact median.
 
@@ -214,12 +226,13 @@ def clean_accounts_with_audits(
     raw: DataFrame,
     caps: tuple[tuple[str, float], ...] = DEFAULT_CAPS,
     dedupe: bool = True,
-    fills: DataFrame | None = None,
+    fills: DataFrame | dict[str, float | None] | None = None,
 ) -> CleaningResult:
     """Deduplicate, fill, cap, clamp, truncate and add the follower ratio.
 
     ``fills`` replaces the medians of this input with given fill values
-    (for example those of the export when cleaning update images).
+    (for example those of the export when cleaning update images), as a
+    (column_name, fill_value) table or a dict of values.
     Callers with input known to be free of copies may pass
     ``dedupe=False`` to skip the one full shuffle.  Columns beyond the
     twelve raw ones pass through untouched.
@@ -227,7 +240,7 @@ def clean_accounts_with_audits(
     deduped = dedupe_rows(raw) if dedupe else raw
     if fills is None:
         fills = median_fill_values(deduped)
-    filled = fill_with(deduped, fills)
+    filled = fill_with_values(deduped, fills) if isinstance(fills, dict) else fill_with(deduped, fills)
     capped = cap_outliers(filled, caps)
     clean = follower_ratio(coerce_integers(clamp_range(capped), INTEGER_COLUMNS))
     return CleaningResult(
