@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from acctguard.operators import feed_reference_sql as FR
 from acctguard.operators import reference_sql as R
-from acctguard.plans import batch
+from acctguard.plans import batch, feed
 from tests.conftest import assert_same_rows, rows_of
 from tests.reference import duckdb_rows
 
@@ -83,3 +84,28 @@ def test_matches_reference_on_odd_tables(spark, odd_tables, name):
     actual = rows_of(query(spark, odd_tables).collect())
     expected = rows_of(duckdb_rows(odd_tables, sql))
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+# Feed queries, streaming ones included: once a stream has consumed the whole feed
+# its result must equal the batch statement.
+
+FEED_CASES = {
+    "current_accounts_upsert": (feed.current_accounts_upsert, FR.CURRENT_ACCOUNTS_UPSERT_SQL, False),
+    "tier_transitions": (feed.tier_transitions, FR.TIER_TRANSITIONS_SQL, False),
+    "tier_counts_by_day": (feed.tier_counts_by_day, FR.TIER_COUNTS_BY_DAY_SQL, True),
+    "stream_dedupe_updates": (feed.stream_dedupe_updates, FR.STREAM_DEDUPE_UPDATES_SQL, False),
+    "stream_score_updates": (feed.stream_score_updates, FR.STREAM_SCORE_UPDATES_SQL, False),
+    "stream_tier_counts_hourly": (feed.stream_tier_counts_hourly, FR.STREAM_TIER_COUNTS_HOURLY_SQL, False),
+    "stream_high_risk_alerts": (feed.stream_high_risk_alerts, FR.STREAM_HIGH_RISK_ALERTS_SQL, False),
+    "stream_shared_ip_watch": (feed.stream_shared_ip_watch, FR.STREAM_SHARED_IP_WATCH_SQL, False),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_feed_matches_reference(spark, request, tables, name):
+    tables_dir = request.getfixturevalue(tables)
+    query, sql, ordered = FEED_CASES[name]
+    actual = rows_of(query(spark, tables_dir).collect())
+    expected = rows_of(duckdb_rows(tables_dir, sql))
+    assert_same_rows(actual, expected, ordered=ordered)
