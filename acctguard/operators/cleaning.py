@@ -16,7 +16,7 @@ exchange Spark reuses, so the export is scanned once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -210,16 +210,28 @@ def follower_ratio(df: DataFrame) -> DataFrame:
 # --- the pipeline ----------------------------------------------------------------
 
 
-@dataclass(frozen=True)
 class CleaningResult:
-    """The clean table and the audits the cleaning job reports."""
+    """The clean table, with the audits the cleaning job reports built on first use."""
 
-    clean: DataFrame
-    deduplicated: DataFrame
-    dedupe_report: DataFrame
-    null_audit: DataFrame
-    fill_values: DataFrame
-    cap_audit: DataFrame
+    def __init__(self, raw: DataFrame, deduplicated: DataFrame, filled: DataFrame, fills, clean: DataFrame, caps):
+        self.raw = raw
+        self.deduplicated = deduplicated
+        self.filled = filled
+        self.fill_values = fills
+        self.clean = clean
+        self._caps = caps
+
+    @cached_property
+    def dedupe_report(self) -> DataFrame:
+        return dedupe_report(self.raw)
+
+    @cached_property
+    def null_audit(self) -> DataFrame:
+        return null_audit(self.deduplicated)
+
+    @cached_property
+    def cap_audit(self) -> DataFrame:
+        return cap_audit(self.filled, self._caps)
 
 
 def clean_accounts_with_audits(
@@ -232,10 +244,10 @@ def clean_accounts_with_audits(
 
     ``fills`` replaces the medians of this input with given fill values
     (for example those of the export when cleaning update images), as a
-    (column_name, fill_value) table or a dict of values.
-    Callers with input known to be free of copies may pass
-    ``dedupe=False`` to skip the one full shuffle.  Columns beyond the
-    twelve raw ones pass through untouched.
+    (column_name, fill_value) table or a dict of values.  Callers with
+    input known to be free of copies may pass ``dedupe=False`` to skip
+    the one full shuffle.  Columns beyond the twelve raw ones pass
+    through untouched.
     """
     deduped = dedupe_rows(raw) if dedupe else raw
     if fills is None:
@@ -243,14 +255,7 @@ def clean_accounts_with_audits(
     filled = fill_with_values(deduped, fills) if isinstance(fills, dict) else fill_with(deduped, fills)
     capped = cap_outliers(filled, caps)
     clean = follower_ratio(coerce_integers(clamp_range(capped), INTEGER_COLUMNS))
-    return CleaningResult(
-        clean=clean,
-        deduplicated=deduped,
-        dedupe_report=dedupe_report(raw),
-        null_audit=null_audit(deduped),
-        fill_values=fills,
-        cap_audit=cap_audit(filled, caps),
-    )
+    return CleaningResult(raw, deduped, filled, fills, clean, caps)
 
 
 def clean_accounts(raw: DataFrame, caps: tuple[tuple[str, float], ...] = DEFAULT_CAPS, dedupe: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctguard.functions.numeric import units
@@ -69,36 +69,24 @@ def _pair(a: str, b: str, flags: tuple[str, ...]) -> str:
     return f"p__{flags[i]}__{flags[j]}"
 
 
-def signal_correlation(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair of flags, 64 rows.
-
-    Derived from one aggregation of the row count, the flag sums and the
-    pairwise product sums.  Null when a flag is constant or there are no
-    rows; the diagonal is exactly 1.0 otherwise.
-    """
+def _pair_rows(scored: DataFrame, flags: tuple[str, ...]) -> DataFrame:
+    """One row per ordered flag pair: signal_a, signal_b, n, sum_a, sum_b, sum_ab (all integers)."""
     sums = _pair_sums(scored, flags)
-    n = F.col("n").cast("decimal(38,0)")
-
-    def var(f):
-        s = F.col(f"s__{f}").cast("decimal(38,0)")
-        return n * s - s * s
-
-    def corr(a, b):
-        if a == b:
-            return F.when(var(a) > 0, F.lit(1.0))
-        sa = F.col(f"s__{a}").cast("decimal(38,0)")
-        sb = F.col(f"s__{b}").cast("decimal(38,0)")
-        sab = F.col(_pair(a, b, flags)).cast("decimal(38,0)")
-        num = (n * sab - sa * sb).cast("double")
-        den = F.sqrt(var(a).cast("double")) * F.sqrt(var(b).cast("double"))
-        r = num / den
-        clipped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        return F.when((var(a) > 0) & (var(b) > 0), clipped)
+
+    def both(a, b):
+        return F.col(f"s__{a}") if a == b else F.col(_pair(a, b, flags))
 
     rows = F.inline(
         F.array(
             *[
-                F.struct(F.lit(a).alias("signal_a"), F.lit(b).alias("signal_b"), corr(a, b).alias("correlation"))
+                F.struct(
+                    F.lit(a).alias("signal_a"),
+                    F.lit(b).alias("signal_b"),
+                    F.col("n").alias("n"),
+                    F.col(f"s__{a}").alias("sum_a"),
+                    F.col(f"s__{b}").alias("sum_b"),
+                    both(a, b).alias("sum_ab"),
+                )
                 for a in flags
                 for b in flags
             ]
@@ -107,23 +95,30 @@ def signal_correlation(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS)
     return sums.select(rows)
 
 
-def signal_cooccurrence(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
-    """Rows on which both flags fire, for every ordered pair (64 rows); diagonal = hits."""
-    sums = _pair_sums(scored, flags)
+def signal_correlation(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
+    """Pearson correlation of every ordered pair of flags, 64 rows.
 
-    def both(a, b):
-        return F.col(f"s__{a}") if a == b else F.col(_pair(a, b, flags))
+    Derived from one aggregation of the row count, the flag sums and the
+    pairwise product sums, reshaped to one row per pair.  The moments
+    are exact integers (DECIMAL(38, 0)); the correlation is null when a
+    flag is constant or there are no rows, and the diagonal is exactly 1.0
+    otherwise.
+    """
+    pairs = _pair_rows(scored, flags)
+    d = "decimal(38,0)"
+    n, sa, sb, sab = (F.col(c).cast(d) for c in ("n", "sum_a", "sum_b", "sum_ab"))
+    var_a = n * sa - sa * sa
+    var_b = n * sb - sb * sb
+    r = (n * sab - sa * sb).cast("double") / (F.sqrt(var_a.cast("double")) * F.sqrt(var_b.cast("double")))
+    clipped = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    same = F.col("signal_a") == F.col("signal_b")
+    corr = F.when((var_a > 0) & (var_b > 0), F.when(same, F.lit(1.0)).otherwise(clipped))
+    return pairs.select("signal_a", "signal_b", corr.alias("correlation"))
 
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(a).alias("signal_a"), F.lit(b).alias("signal_b"), both(a, b).alias("both"))
-                for a in flags
-                for b in flags
-            ]
-        )
-    )
-    return sums.select(rows)
+
+def signal_cooccurrence(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
+    """Rows on which both flags fire, for every ordered pair (64 rows); diagonal = hits."""
+    return _pair_rows(scored, flags).select("signal_a", "signal_b", F.col("sum_ab").alias("both"))
 
 
 def login_post_density(scored: DataFrame, logins_width: float = 1.0, posts_width: float = 10.0) -> DataFrame:
@@ -156,44 +151,57 @@ def tier_value_histogram(scored: DataFrame, value_col: str = "ff_ratio") -> Data
     )
 
 
+def _quartiles(value: Column, n: Column) -> Column:
+    return F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n)
+
+
 def quartile_fences(hist: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Per tier: n, q1, median, q3 (linear interpolation) and the outlier fences."""
     stats = hist.groupBy("risk_tier").agg(
-        F.sum("n").cast("long").alias("n"),
-        F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"),
+        F.sum("n").cast("long").alias("n"), _quartiles(F.col("value"), F.col("n")).alias("_q")
     )
+    return _with_fences(stats, whisker)
+
+
+def _with_fences(df: DataFrame, whisker: float) -> DataFrame:
     q1, med, q3 = (F.col("_q")[i] for i in range(3))
-    return stats.select(
-        "risk_tier",
-        "n",
-        q1.alias("q1"),
-        med.alias("median"),
-        q3.alias("q3"),
-        (q1 - F.lit(whisker) * (q3 - q1)).alias("low_fence"),
-        (q3 + F.lit(whisker) * (q3 - q1)).alias("high_fence"),
-    )
+    return df.withColumns(
+        {
+            "q1": q1,
+            "median": med,
+            "q3": q3,
+            "low_fence": q1 - F.lit(whisker) * (q3 - q1),
+            "high_fence": q3 + F.lit(whisker) * (q3 - q1),
+        }
+    ).drop("_q")
 
 
 def ratio_box_stats(scored: DataFrame, value_col: str = "ff_ratio", whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics per tier with a non-null value.
 
-    Quartiles come from the (tier, value) histogram; whiskers and the
-    outlier count come from the same histogram joined with the three
-    per-tier fence rows (broadcast: one row per tier).
+    Everything comes from the (tier, value, count) histogram in one
+    pass: the quartiles are a window aggregate over each tier's distinct
+    values, and the whiskers and outlier count a grouped aggregate on
+    top.  Memory per task is bounded by a tier's distinct values.
     """
     hist = tier_value_histogram(scored, value_col)
-    fences = quartile_fences(hist, whisker)
-    v = F.col("value")
-    inside_low = v >= F.col("low_fence")
-    inside_high = v <= F.col("high_fence")
-    joined = hist.join(F.broadcast(fences.select("risk_tier", "low_fence", "high_fence")), "risk_tier")
-    whiskers = joined.groupBy("risk_tier").agg(
-        F.min(F.when(inside_low, v)).alias("whisker_low"),
-        F.max(F.when(inside_high, v)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when(~(inside_low & inside_high), F.col("n"))), F.lit(0)).cast("long").alias("outliers"),
+    per_tier = Window.partitionBy("risk_tier")
+    annotated = _with_fences(
+        hist.withColumns(
+            {"_q": _quartiles(F.col("value"), F.col("n")).over(per_tier), "_total": F.sum("n").over(per_tier)}
+        ),
+        whisker,
     )
-    return fences.join(whiskers, "risk_tier").select(
-        "risk_tier", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    v = F.col("value")
+    inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
+    return annotated.groupBy("risk_tier").agg(
+        F.first("_total").cast("long").alias("n"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(v >= F.col("low_fence"), v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("high_fence"), v)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).cast("long").alias("outliers"),
     )
 
 
