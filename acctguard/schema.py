@@ -82,7 +82,8 @@ _SCORED_TYPES = dict(
 )
 SCORED_SCHEMA = T.StructType([T.StructField(c, _SCORED_TYPES[c], True) for c in SCORED_COLUMNS])
 
-# Update feed columns, in their stored order.
+# Update feed columns: the message keys, then the account columns in export order.
+# Readers select by name, so the stored column order does not matter.
 UPDATE_COLUMNS = (
     "update_id",
     "user_id",
@@ -92,8 +93,8 @@ UPDATE_COLUMNS = (
     "account_age_days",
     "posts_per_day",
     "logins_per_day",
-    "location_changes",
     "ip_address",
+    "location_changes",
     "failed_logins",
     "followers",
     "following",
