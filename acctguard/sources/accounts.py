@@ -72,6 +72,10 @@ def rule_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_rule_weights(spark, table_path(tables_dir, "rule_weights"))
 
 
+# Stands in for a quoted empty field while reading CSV; never part of the data.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema.
 
@@ -92,11 +96,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(as_read)
         .csv(path)
     )
-    return conform(df, schema)
+    # A quoted empty field is an empty string; an unquoted one is null.
+    restored = df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in as_read.fields
+        ]
+    )
+    return conform(restored, schema)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

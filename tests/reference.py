@@ -15,7 +15,9 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
         con.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = os.path.join(tables_dir, f"{name}.parquet")
-            if os.path.exists(path):
+            if os.path.isdir(path):
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+            elif os.path.exists(path):
                 con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         return con.execute(sql).fetchall()
     finally:
