@@ -113,8 +113,10 @@ def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.tier_distribution(scored_rows(spark, tables_dir))
 
 
-def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.review_queue(scored_rows(spark, tables_dir))
+def review_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the review queue table (every High row, highest score first); returns it in order."""
+    path = _write(scoring.review_queue(scored_rows(spark, tables_dir)), out_dir or work_path(spark, "review_queue"))
+    return scoring.review_queue(read_scored_table(spark, path))
 
 
 def score_with_default_weight_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +136,10 @@ def kpi_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_overview(scored_rows(spark, tables_dir))
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_summary(kpis.kpi_overview(scored_rows(spark, tables_dir)))
+def kpi_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ten-row KPI summary table; returns it in its fixed order."""
+    summary = kpis.kpi_summary(kpis.kpi_overview(scored_rows(spark, tables_dir)))
+    return _ordered_kpi_summary(spark, _write(summary, out_dir or work_path(spark, "kpi_summary")))
 
 
 def abnormal_logins_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,17 +5,37 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctguard.operators import approximate, cleaning, clusters, learning, scoring, synthetic, updates
 from acctguard.plans.batch import clean_rows, scored_rows
+from acctguard.session import work_path
 from acctguard.sources import accounts
 from acctguard.streaming import feed as streams
 
 
-def current_accounts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return updates.current_accounts(accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir))
+def merge_into_current_table(spark: SparkSession, current_path: str, messages: DataFrame, out_path: str) -> str:
+    """Write the current-accounts table after merging ``messages`` into the one at ``current_path``."""
+    current = spark.read.parquet(current_path)
+    updates.merge_updates(current, messages).write.mode("overwrite").parquet(out_path)
+    return out_path
+
+
+def current_accounts_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the current-accounts table from the export and merge the feed into it; returns the visible rows.
+
+    Each version of the table is written to its own folder, so a stopped
+    run resumes from the last written version, and merging messages
+    already applied changes nothing.
+    """
+    out_dir = out_dir or work_path(spark, "current_accounts_upsert")
+    start = os.path.join(out_dir, "version=0")
+    updates.initial_current_table(accounts.raw_accounts(spark, tables_dir)).write.mode("overwrite").parquet(start)
+    merged = merge_into_current_table(spark, start, accounts.account_updates(spark, tables_dir), os.path.join(out_dir, "version=1"))
+    return updates.current_view(spark.read.parquet(merged))
 
 
 def _fills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from acctguard.functions.rules import DEFAULT_RULES
-from acctguard.operators import approximate, cleaning, clusters, learning, scoring, synthetic
+from acctguard.operators import approximate, cleaning, clusters, learning, scoring, synthetic, updates
 from acctguard.plans import batch, feed
 from acctguard.schema import SCORED_SCHEMA
 from acctguard.sources import accounts
@@ -17,6 +17,10 @@ from tests.conftest import assert_same_rows, rows_of
 from tests.rows import account, raw_frame
 
 
+def _row_key(row):
+    return tuple((v is None, v if v is not None else 0) for v in row)
+
+
 def _union_find_clusters(tables_dir: str) -> dict[str, tuple[str, int]]:
     raw = pq.read_table(os.path.join(tables_dir, "raw_accounts.parquet"), columns=["user_id", "ip_address"]).to_pandas()
     upd = pq.read_table(
@@ -188,3 +192,15 @@ def test_csv_round_trip_keeps_odd_values(spark, tmp_path):
     accounts.write_csv_table(scored, path)
     back = accounts.read_csv_table(spark, path, SCORED_SCHEMA)
     assert_same_rows(rows_of(back.collect()), rows_of(scored.collect()), rel=0)
+
+
+def test_merging_in_batches_equals_merging_at_once(spark, small_tables):
+    raw = accounts.raw_accounts(spark, small_tables)
+    feed_rows = accounts.account_updates(spark, small_tables)
+    at_once = updates.current_view(updates.merge_updates(updates.initial_current_table(raw), feed_rows))
+    late_first = feed_rows.where(F.col("received_at") >= "2026-03-15")
+    early = feed_rows.where(F.col("received_at") < "2026-03-15")
+    step = updates.merge_updates(updates.initial_current_table(raw), late_first)
+    step = updates.merge_updates(step, early)
+    step = updates.merge_updates(step, early)  # the same messages again change nothing
+    assert sorted(updates.current_view(step).collect(), key=_row_key) == sorted(at_once.collect(), key=_row_key)
