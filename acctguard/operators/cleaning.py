@@ -253,11 +253,29 @@ def clean_accounts_with_audits(
     if fills is None:
         fills = median_fill_values(deduped)
     filled = fill_with_values(deduped, fills) if isinstance(fills, dict) else fill_with(deduped, fills)
-    capped = cap_outliers(filled, caps)
-    clean = follower_ratio(coerce_integers(clamp_range(capped), INTEGER_COLUMNS))
+    clean = follower_ratio(_fix_values(filled, caps))
     return CleaningResult(raw, deduped, filled, fills, clean, caps)
 
 
+def _fix_values(df: DataFrame, caps: tuple[tuple[str, float], ...]) -> DataFrame:
+    """Caps, the completeness clamp and integer truncation as one projection."""
+    cap_of = dict(caps)
+    lo, hi = CLAMP_RANGE
+    fixed = {}
+    for c in df.columns:
+        x = F.col(c)
+        if c in cap_of:
+            x = F.when(x > cap_of[c], F.lit(cap_of[c])).otherwise(x)
+        if c == CLAMP_COLUMN:
+            x = F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
+        if c in INTEGER_COLUMNS:
+            x = x.cast("long")
+        elif c in cap_of or c == CLAMP_COLUMN:
+            x = x.cast(df.schema[c].dataType)
+        fixed[c] = x
+    return df.select(*[fixed[c].alias(c) for c in df.columns])
+
+
 def clean_accounts(raw: DataFrame, caps: tuple[tuple[str, float], ...] = DEFAULT_CAPS, dedupe: bool = True) -> DataFrame:
     """The clean account table: raw columns (counts as BIGINT) plus ff_ratio."""
     return clean_accounts_with_audits(raw, caps, dedupe).clean

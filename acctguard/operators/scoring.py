@@ -64,8 +64,29 @@ def risk_tiers(scored: DataFrame) -> DataFrame:
 
 
 def score_accounts(clean: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
-    """The 25-column scored table: clean columns, flags, then the four score columns."""
-    return risk_tiers(risk_scores(signal_flags(clean, rules), rules))
+    """The 25-column scored table: clean columns, flags, then the four score columns.
+
+    Flags and the raw score come from one projection, the rounded score
+    and the tier from a second one over it.
+    """
+    flags = {r.name: r.flag() for r in rules}
+    raw = _sum([flags[r.name] * F.lit(r.weight) for r in rules]).cast("long")
+    fired = _sum(list(flags.values())).cast("long")
+    with_flags = clean.select(
+        *clean.columns,
+        *[flags[r.name].alias(r.name) for r in rules],
+        raw.alias("raw_score"),
+        fired.alias("signals_triggered"),
+    )
+    score = score_from_flags(F.col("raw_score"), total_weight(rules))
+    return with_flags.select(
+        *clean.columns,
+        *[r.name for r in rules],
+        "raw_score",
+        score.alias("risk_score"),
+        "signals_triggered",
+        tier_of(score).alias("risk_tier"),
+    )
 
 
 def review_queue(scored: DataFrame, tier: str = "High") -> DataFrame:
