@@ -404,23 +404,27 @@ def chart_stats_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return out
 
 
-def sql_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the eight analyst statements over ``scored_users``, carrying on past errors.
 
-    Returns one row per statement: name, title, status ('ok' or
-    'error'), the number of rows returned and the error text.
+    Each result is written as a table under ``out_dir``.  Returns one
+    row per statement: name, title, status ('ok' or 'error'), the number
+    of rows returned, where the result was written and the error text.
     """
-    scored = spark.read.parquet(_write(scored_rows(spark, tables_dir), work_path(spark, "sql_report_job")))
+    out_dir = out_dir or work_path(spark, "sql_report_job")
+    scored = spark.read.parquet(_write(scored_rows(spark, tables_dir), os.path.join(out_dir, "scored_users")))
     register_scored(scored)
     results = []
     for st in ANALYST_STATEMENTS:
+        path = os.path.join(out_dir, "results", st.name)
         try:
-            rows = spark.sql(st.text).count()
-            results.append((st.name, st.title, "ok", rows, None))
+            _write(spark.sql(st.text), path)
+            rows = spark.read.parquet(path).count()
+            results.append((st.name, st.title, "ok", rows, path, None))
         except Exception as exc:  # each statement's failure is reported, not raised
-            results.append((st.name, st.title, "error", None, str(exc).splitlines()[0][:500]))
+            results.append((st.name, st.title, "error", None, None, str(exc).splitlines()[0][:500]))
     return spark.createDataFrame(
-        results, "statement STRING, title STRING, status STRING, rows BIGINT, error STRING"
+        results, "statement STRING, title STRING, status STRING, rows BIGINT, path STRING, error STRING"
     )
 
 

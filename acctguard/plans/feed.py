@@ -130,8 +130,13 @@ def labelled_scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_accounts(cleaning.clean_accounts(raw))
 
 
-def bot_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.bot_classifier(labelled_scored_rows(spark, tables_dir)).scores
+def bot_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the classifier, write the scores and the held-out AUC report; returns the scores."""
+    out_dir = out_dir or work_path(spark, "bot_classifier")
+    result = learning.bot_classifier(labelled_scored_rows(spark, tables_dir))
+    result.scores.write.mode("overwrite").parquet(os.path.join(out_dir, "scores"))
+    learning.auc_report(spark, result).write.mode("overwrite").parquet(os.path.join(out_dir, "auc"))
+    return spark.read.parquet(os.path.join(out_dir, "scores"))
 
 
 def learned_rule_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
