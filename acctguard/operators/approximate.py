@@ -8,7 +8,6 @@ from per-partition candidates, which keeps the shuffle small.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -69,14 +68,16 @@ def approx_quartiles(
 
 def _local_heavy(share: float, column: str):
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        counts = []
         rows = 0
         for batch in batches:
             rows += len(batch)
-            counts.update(batch[column].dropna().tolist())
-        bar = share * rows
-        heavy = [k for k, n in counts.items() if n >= bar and n > 0]
-        yield pd.DataFrame({column: pd.Series(heavy, dtype="object")})
+            counts.append(batch[column].value_counts(dropna=True))
+        if not counts:
+            return
+        merged = pd.concat(counts).groupby(level=0).sum()
+        heavy = merged[merged >= max(share * rows, 1)]
+        yield pd.DataFrame({column: heavy.index.astype("object")})
 
     return per_partition
 

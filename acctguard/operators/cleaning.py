@@ -333,8 +333,11 @@ def duplicate_id_conflicts(raw: DataFrame, key: str = "user_id") -> DataFrame:
     Columns: user_id, distinct_rows, raw_rows and the sorted names of the
     columns whose values differ among the id's rows (nulls equal).
     Differences come from min, max and null counts, which combine map-side.
+    The rows are hash-partitioned by id once: the whole-row counting and
+    the per-id aggregation both run on that partitioning, so the export
+    is shuffled once instead of twice.
     """
-    counted = row_counts(raw)
+    counted = row_counts(raw.repartition(key))
     others = [c for c in raw.columns if c != key]
     aggs = [F.count(F.lit(1)).alias("distinct_rows"), F.sum(_COUNT).cast("long").alias("raw_rows")]
     for c in others:

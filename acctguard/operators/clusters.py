@@ -33,13 +33,19 @@ def account_nodes(raw: DataFrame, updates: DataFrame) -> DataFrame:
     return raw.select("user_id").unionByName(upserts).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(user_id, cluster_id): the smallest user_id reachable through shared addresses."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(user_id, cluster_id): the smallest user_id reachable through shared addresses.
+
+    Rounds run until no label changes.  Labels only ever decrease and
+    each is an account of the same component, so this always ends; with
+    pointer jumping it takes about log2 of the longest chain of shared
+    addresses.
+    """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     edges = edges.select("user_id", "ip_address").checkpoint()
     labels = nodes.select("user_id", F.col("user_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_ip = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("ip_label"))
         offered = edges.join(per_ip, "ip_address").groupBy("user_id").agg(F.min("ip_label").alias("offer"))
         stepped = labels.join(offered, "user_id", "left").select(
