@@ -109,3 +109,17 @@ def test_feed_matches_reference(spark, request, tables, name):
     actual = rows_of(query(spark, tables_dir).collect())
     expected = rows_of(duckdb_rows(tables_dir, sql))
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+def test_every_weight_set_matches_reference(spark, small_tables):
+    from acctguard.operators import scoring
+    from acctguard.sources import accounts
+
+    weights = accounts.rule_weights(spark, small_tables)
+    names = [r.weight_set for r in weights.select("weight_set").distinct().collect()]
+    flagged = batch.flagged_rows(spark, small_tables)
+    assert len(names) > 1
+    for name in names:
+        actual = rows_of(scoring.score_with_weight_set(flagged, weights, name).collect())
+        expected = rows_of(duckdb_rows(small_tables, R.score_with_weight_set_sql(name)))
+        assert_same_rows(actual, expected)
