@@ -609,3 +609,14 @@ RULE_ABLATION_SQL = (
     + sql_ratio("count_if(tier = 'High' AND is_bot_label = 0)", "count_if(is_bot_label = 0)", 1, HALF_EVEN, 100)
     + " AS false_positive_rate FROM v GROUP BY ordinal, removed_signal ORDER BY ordinal"
 )
+
+DEDUPE_REPORT_SQL = (
+    f"WITH {RAW_CTE}, {DEDUP_CTE} SELECT CAST(count(*) AS BIGINT) AS input_rows, "
+    "CAST((SELECT count(*) FROM dedup) AS BIGINT) AS output_rows, "
+    "CAST(count(*) - (SELECT count(*) FROM dedup) AS BIGINT) AS dropped_rows FROM raw"
+)
+
+# The example statement the SQL query function answers: rows and mean score per tier.
+SQL_OVER_SCORED_SQL = _over_scored(
+    "SELECT risk_tier, CAST(count(*) AS BIGINT) AS accounts, avg(risk_score) AS mean_score FROM scored GROUP BY risk_tier"
+)

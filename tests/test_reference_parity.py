@@ -13,6 +13,8 @@ from tests.reference import duckdb_rows
 # (query function, reference statement, whether row order is part of the result)
 CASES = {
     "dedupe_rows": (batch.dedupe_rows, R.DEDUPE_ROWS_SQL, False),
+    "dedupe_report": (batch.dedupe_report, R.DEDUPE_REPORT_SQL, False),
+    "sql_over_scored": (batch.sql_over_scored_default, R.SQL_OVER_SCORED_SQL, False),
     "null_audit": (batch.null_audit, R.NULL_AUDIT_SQL, False),
     "impute_median": (batch.median_fill_values, R.IMPUTE_MEDIAN_SQL, False),
     "cap_outliers": (batch.capped_rows, R.CAP_OUTLIERS_SQL, False),
