@@ -89,6 +89,42 @@ def score_accounts(clean: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) ->
     )
 
 
+def risk_explanations(scored: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Why each account scored what it did: the rules it fired, heaviest first.
+
+    One row per scored row with a non-zero score: user_id, risk_score,
+    risk_tier, fired (the fired rules as (signal, weight, description)
+    structs, by weight descending, then rule order) and explanation, the
+    same as text, for example ``extreme_posts (+25): posts/day > 100``.
+    A projection only; no shuffle.
+    """
+    entries = [
+        F.when(
+            F.col(r.name) == 1,
+            F.struct(
+                F.lit(-r.weight).alias("_order"),
+                F.lit(i).alias("_rule"),
+                F.lit(r.name).alias("signal"),
+                F.lit(r.weight).cast("long").alias("weight"),
+                F.lit(r.description).alias("description"),
+            ),
+        )
+        for i, r in enumerate(rules)
+    ]
+    fired = F.array_sort(F.array_compact(F.array(*entries)))
+    shown = F.transform(fired, lambda e: F.struct(e["signal"], e["weight"], e["description"]))
+    text = F.array_join(
+        F.transform(
+            fired,
+            lambda e: F.format_string("%s (+%d): %s", e["signal"], e["weight"], e["description"]),
+        ),
+        "; ",
+    )
+    return scored.where(F.col("raw_score") > 0).select(
+        "user_id", "risk_score", "risk_tier", shown.alias("fired"), text.alias("explanation")
+    )
+
+
 def review_queue(scored: DataFrame, tier: str = "High") -> DataFrame:
     """Every row of ``tier`` with all columns, highest score first, no limit.
 
@@ -269,6 +305,7 @@ __all__ = [
     "risk_tiers",
     "score_accounts",
     "review_queue",
+    "risk_explanations",
     "rule_summary",
     "tier_distribution",
     "weight_set_table",

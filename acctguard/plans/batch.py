@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from acctguard.operators import cleaning, distributions, evaluation, kpis, reports, scoring
 from acctguard.plans.analyst_statements import ANALYST_STATEMENTS
-from acctguard.schema import RAW_COLUMNS, SCORED_COLUMNS, SCORED_SCHEMA
+from acctguard.schema import SCORED_COLUMNS, SCORED_SCHEMA
 from acctguard.session import work_path
 from acctguard.sources import accounts
 from acctguard.sources.sql import register_scored, sql_over_scored
@@ -119,6 +119,10 @@ def review_queue(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return scoring.review_queue(read_scored_table(spark, path))
 
 
+def risk_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.risk_explanations(scored_rows(spark, tables_dir))
+
+
 def score_with_default_weight_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_with_weight_set(
         flagged_rows(spark, tables_dir), accounts.rule_weights(spark, tables_dir), "default"
@@ -444,4 +448,3 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, path: str | None = None
     return accounts.read_csv_table(spark, path, SCORED_SCHEMA)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["RAW_COLUMNS"]

@@ -185,3 +185,22 @@ def test_evaluations_sum_to_the_row_count(spark, small_tables):
     co = {(r.signal_a, r.signal_b): r.both for r in distributions.signal_cooccurrence(scored).collect()}
     hits = {r.signal: r.hits for r in scoring.rule_summary(scored).collect()}
     assert all(co[(f, f)] == hits[f] for f in FLAG_COLUMNS)
+
+
+def test_explanations_list_the_fired_rules(spark, small_tables):
+    rows = [
+        account(user_id="U0001"),
+        account(user_id="U0002", reports=4),
+        account(user_id="U0003", posts_per_day=150.0, account_age_days=10, profile_completeness=0.1),
+    ]
+    out = {e.user_id: e for e in scoring.risk_explanations(scored_of(spark, rows)).collect()}
+    assert set(out) == {"U0002", "U0003"}
+    assert [f.signal for f in out["U0002"].fired] == ["community_reported"]
+    assert [(f.signal, f.weight) for f in out["U0003"].fired] == [
+        ("extreme_posts", 25),
+        ("new_high_activity", 20),
+        ("incomplete_profile", 10),
+    ]
+    assert out["U0003"].explanation.startswith("extreme_posts (+25): posts/day > 100; new_high_activity (+20)")
+    scored = batch.scored_rows(spark, small_tables)
+    assert scoring.risk_explanations(scored).count() == scored.where(F.col("raw_score") > 0).count()
