@@ -64,6 +64,18 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def _fence(df: DataFrame) -> DataFrame:
+    """Re-emit each row through a one-element generator, so later filters stay above it.
+
+    Filters on scored columns would otherwise be pushed below the
+    deduplication together with the fill-value subquery: the export would
+    then be deduplicated twice, once for the medians and once for the
+    filtered rows.  Above the fence both share one exchange.  Deduplication
+    reads every column anyway, so the fence costs no pruning.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def dedupe_report(df: DataFrame) -> DataFrame:
     """One row: input_rows, output_rows and dropped_rows of exact deduplication."""
     counted = row_counts(df)
@@ -249,7 +261,7 @@ def clean_accounts_with_audits(
     the one full shuffle.  Columns beyond the twelve raw ones pass
     through untouched.
     """
-    deduped = dedupe_rows(raw) if dedupe else raw
+    deduped = _fence(dedupe_rows(raw)) if dedupe else raw
     if fills is None:
         fills = median_fill_values(deduped)
     filled = fill_with_values(deduped, fills) if isinstance(fills, dict) else fill_with(deduped, fills)
