@@ -61,3 +61,13 @@ def test_signal_frequency_and_kpis_scan_a_stored_table_once(spark, small_tables,
     scored = batch.read_scored_table(spark, out.scored_path)
     for df in (reports.signal_frequency(scored), kpis.kpi_overview(scored)):
         assert nodes(plan_of(df), "Scan parquet") == 1
+
+
+def test_score_filters_share_the_deduplication(spark, small_tables):
+    scored = batch.scored_rows(spark, small_tables)
+    df = reports.priority_queue(scored)
+    tree = plan_of(df).split("\n\n")[0]
+    assert tree.index("Filter") < tree.index("Generate") < tree.index("Exchange")
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in executed
