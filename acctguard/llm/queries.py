@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from acctguard.llm import similar_documents, substrings
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from acctguard.llm import decontamination, packing, similar_documents, substrings, toxicity
 from acctguard.session import table_path
 
 
@@ -20,3 +23,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the smallest doc_id of its group of near copies."""
     return similar_documents.near_copies_at_90(_table(spark, tables_dir, "documents"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents whose labels are kept for judging a model."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document that holds a benchmark item: the item, and how much of it stands there."""
+    return decontamination.contaminated_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces with their places in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document a toxicity score from a model that never saw the labels of the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(5, 0)
+    model = toxicity.fit_toxicity(docs, _table(spark, tables_dir, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

@@ -8,6 +8,7 @@ building a Python string per word.  Null texts have no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
@@ -20,6 +21,8 @@ LONG_WORD = 64
 
 _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
+#: For plain words: all of ASCII but letters and digits.
+_IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -56,8 +59,8 @@ class Words:
         return np.diff(self.offsets)
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """The words of a string column, with A-Z lower-cased on request."""
+def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, plain: bool = False) -> Words:
+    """The words of a string column, on request with A-Z lower-cased, or cut at ASCII punctuation too (``plain``)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks() if texts.num_chunks != 1 else texts.chunk(0)
     kind = pa.large_binary()
@@ -69,7 +72,7 @@ def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
         return Words(np.zeros(0, np.uint8), none, none, np.zeros(1, np.int64))
     ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-    gap = _IS_SEPARATOR[data]
+    gap = (_IS_MARK if plain else _IS_SEPARATOR)[data]
     change = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     if not gap[0]:
         change = np.concatenate([[0], change])
@@ -108,6 +111,17 @@ def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(runs)
 
 
+def slices(batches: Iterable[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so that each has at most about ``most`` bytes of text, or one row."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch[text].cast(pa.large_binary())), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(size) // most
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(piece)) + 1, [len(piece)]]).tolist()
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``n`` words as sorted hashes; a shorter text is one run, an empty one none."""
     hashes = hash_words(words)
