@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctguard.llm import decontamination, packing, similar_documents, substrings, toxicity
+from acctguard.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    packing,
+    quality,
+    similar_documents,
+    similar_vectors,
+    substrings,
+    toxicity,
+    url_rules,
+)
 from acctguard.session import table_path
 
 
@@ -51,3 +62,34 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's article text and its length."""
+    pages = html_text.extract_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold which license notice."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document a quality score from a model that never saw the labels of the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(4, 2)
+    model = quality.fit_quality(docs, _table(spark, tables_dir, "labels"), ~held_out)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to crawl each page, by given rules and rules mined from what these decide."""
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding its near copies: how many, and the group's smallest vec_id."""
+    return similar_vectors.link_vectors(_table(spark, tables_dir, "embeddings"))

@@ -134,38 +134,97 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: in
     )
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all alike sets, directly or through others: one per set that is joined to an earlier one."""
+def _gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches ``values[start : start + size]`` one after another."""
+    ends = np.cumsum(size)
+    return values[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def _links(ids: np.ndarray, sets: list[np.ndarray], signatures: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all alike sets, directly or through others: one per set that is joined to an earlier one.
+
+    From one set the search goes to all alike sets that no earlier one has
+    reached, and on from there; only sets with a common signature are
+    compared.
+    """
     size = np.array([len(s) for s in sets])
-    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
-    distinct, token = np.unique(tokens, return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(size)])
-    marked = np.zeros(len(distinct), bool)
-    left, queue, found = np.arange(len(sets)), [], []
-    while len(left) > 1 or queue:
-        if queue:
-            at = queue.pop()
-        else:
-            at, left = int(left[0]), left[1:]
-            keep = owner != at
-            token, owner = (token[keep], owner[keep]) if len(keep) else (token, owner)
-        if not len(left):
-            break
-        mine = np.searchsorted(distinct, sets[at])
-        marked[mine] = True
-        common = np.bincount(owner[marked[token]], minlength=len(sets))[left]
-        marked[mine] = False
-        alike = 100 * common >= percent * (size[at] + size[left] - common)
-        if alike.any():
-            near = left[alike]
-            found += [(int(ids[at]), int(ids[x])) for x in near]
+    distinct, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    at = np.concatenate([[0], np.cumsum(size)])
+    signs = np.array([len(s) for s in signatures])
+    _, sign = np.unique(np.concatenate(signatures), return_inverse=True)
+    sign_at = np.concatenate([[0], np.cumsum(signs)])
+    holders = np.repeat(np.arange(len(sets)), signs)[np.argsort(sign, kind="stable")]
+    held = np.bincount(sign)
+    held_at = np.cumsum(held) - held
+    marked, left, found = np.zeros(len(distinct), bool), np.ones(len(sets), bool), []
+    for first in range(len(sets)):
+        queue = [first] if left[first] else []
+        left[first] = False
+        while queue:
+            x = queue.pop()
+            mine = sign[sign_at[x] : sign_at[x + 1]]
+            near = _gather(holders, held_at[mine], held[mine])
+            near = np.unique(near[left[near]])
+            if not len(near):
+                continue
+            own = tokens[at[x] : at[x + 1]]
+            marked[own] = True
+            hits = marked[_gather(tokens, at[near], size[near])]
+            marked[own] = False
+            common = np.add.reduceat(hits, np.cumsum(size[near]) - size[near], dtype=np.int64)
+            near = near[100 * common >= percent * (size[x] + size[near] - common)]
+            found += [(int(ids[x]), int(ids[y])) for y in near]
+            left[near] = False
             queue += near.tolist()
-            left = left[~alike]
-            keep = np.isin(owner, left)
-            token, owner = token[keep], owner[keep]
     return found
 
 
+def _compare(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between alike ``sets`` that share a signature, enough of them to connect each group.
+
+    Sets that signatures connect are compared in one place, so that each
+    set travels once.  Where these are too many, each signature has a place
+    of its own, cut into pairs of chunks if need be.
+    """
+    near = components(postings.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    near = near.withColumnRenamed("node", "doc_id")
+    sized = sets.select("doc_id", "n_shingles").join(near, "doc_id")
+    weights = stored(sized.groupBy("component").agg(F.sum("n_shingles").alias("weight")), "weights")
+    near = stored(near.join(weights, "component"), "places")
+    whole = near.where(F.col("weight") <= GROUP_SHINGLES).select("doc_id", F.xxhash64("component").alias("place"))
+    whole = whole.join(sets.select("doc_id", "signatures", "shingles"), "doc_id")
+    chunks = F.ceil(F.col("sign_weight") / GROUP_SHINGLES).cast("int")
+    cut = (
+        postings.join(near.where(F.col("weight") > GROUP_SHINGLES).select("doc_id"), "doc_id")
+        .select("doc_id", "signature", chunks.alias("chunks"))
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .select(
+            "doc_id", F.array("signature").alias("signatures"),
+            F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
+        )
+        .join(sets.select("doc_id", "shingles"), "doc_id")
+    )
+    total = weights.agg(F.sum("weight")).first()[0] or 0
+    tasks = max(1, -(-total // (GROUP_SHINGLES // 4)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        place, ids = table["place"].to_numpy(), table["doc_id"].to_numpy()
+        sets, signatures = unpack(table["shingles"], np.uint64), table["signatures"].combine_chunks()
+        ends, values = signatures.offsets.to_numpy(), signatures.values.to_numpy()
+        signs = [values[a:b] for a, b in zip(ends, ends[1:])]
+        edges = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1, [len(place)]]).tolist()
+        links = [x for a, b in zip(edges, edges[1:]) for x in _links(ids[a:b], sets[a:b], signs[a:b], percent)]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return (
+        whole.unionByName(cut).withColumn("task", F.pmod("place", F.lit(tasks)))
+        .groupBy("task").applyInArrow(compare, "a long, b long")
+    )
+
+
 def group_similar(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -192,47 +251,14 @@ def group_similar(
         "open_sets",
     )
     postings = open_.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
-    groups = (
+    shared = stored(
         postings.groupBy("signature")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("n_shingles").alias("weight"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
-            F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("who_too"),
-        )
-        .where("n > 1")
-        .groupBy("n", "weight", "who", "who_too")
-        .agg(F.min("signature").alias("signature"))
-    )
-    groups = stored(groups.select("signature", "weight"), "groups")
-    total = groups.agg(F.sum("weight")).first()[0] or 0
-    tasks = max(1, -(-total // GROUP_SHINGLES))
-    chunks = F.ceil(F.col("weight") / GROUP_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    members = (
-        postings.join(groups.withColumn("chunks", chunks), "signature")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select("doc_id", F.struct("signature", F.least("own", "other"), F.greatest("own", "other")).alias("g"))
-        .select("doc_id", F.xxhash64("g").alias("group"))
-    )
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("group")
-        group, ids = table["group"].to_numpy(), table["doc_id"].to_numpy()
-        sets = unpack(table["shingles"], np.uint64)
-        edges = np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)]]).tolist()
-        links = {x for a, b in zip(edges, edges[1:]) if b - a > 1 for x in _links(ids[a:b], sets[a:b], percent)}
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    links = (
-        members.join(open_.select("doc_id", "shingles"), "doc_id")
-        .withColumn("task", F.pmod("group", F.lit(tasks)))
-        .groupBy("task").applyInArrow(
-            lambda table: compare(table), "a long, b long"
-        )
+        .agg(F.min("doc_id").alias("first"), F.sum("n_shingles").alias("sign_weight"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1"),
+        "signatures",
     )
+    postings = stored(postings.join(shared, "signature").drop("n"), "postings")
+    links = _compare(open_, postings, percent)
     found = components(links)
     groups_of = stored(
         classes.join(found, classes.first_id == found.node, "left")
