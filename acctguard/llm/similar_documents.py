@@ -10,9 +10,8 @@ then compared exactly.
 
 With a smallest overlap of |x| - m tokens, a prefix is long enough once
 its rare tokens, and each class's frequent tokens but one, number m + 1:
-nobody can then differ in m tokens and share no signature.  Sets too
-small for that index single tokens, as do the sets that could be alike
-to such a set.
+nobody can then differ in m tokens and share no signature.  Classes are as
+many as the size of a set asks for, so signatures grow in proportion to it.
 
 Frequencies are counted over all documents, for the shingles whose hash
 lies in the lowest ``COUNTED`` share; those come first in the order, and
@@ -33,9 +32,10 @@ from acctguard.llm.words import find_words, mix, shingle_sets
 COUNTED = 0.25
 #: A token of 2 ** 5 documents or more is frequent.
 FREQUENT = 6
-CLASSES = 16
+#: Frequent tokens of a prefix in one class, roughly.
+TOKENS_IN_CLASS = 3
 #: Shingles compared in one go; larger groups are cut into chunks.
-GROUP_SHINGLES = 1_000_000
+GROUP_SHINGLES = 4_000_000
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
 
@@ -45,29 +45,36 @@ def _least_overlap(size: np.ndarray | int, percent: int):
 
 
 def _signatures(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set; ``rarity`` has a token's class of frequency, 1 for those of one document."""
+    """The signatures of one set; ``rarity`` has a token's class of frequency, 1 for those of one document.
+
+    Alike sets are of like size: their size levels, powers of 100 /
+    ``percent``, are the same or neighbours.  Each set signs for its own
+    level and the next, and two sets meet where both do.
+    """
     size = len(tokens)
     order = np.lexsort((tokens, rarity))
     tokens, rarity = tokens[order], rarity[order]
     missing = size - int(_least_overlap(size, percent))
-    small = -(-100 * (CLASSES + 2) // percent)
-    found = []
-    if size * percent <= 100 * small:
-        prefix = slice(0, missing + 1)
-        found.append(tokens[prefix][rarity[prefix] > 1])
-    if size > small:
-        frequent = rarity >= FREQUENT
-        kind = np.where(frequent, (tokens >> np.uint64(8)) % np.uint64(CLASSES), CLASSES).astype(np.int64)
+    share, own, found = percent / 100, int(np.log(size) / np.log(100 / percent) * (1 - 1e-9)), []
+    for level in (own, own + 1):
+        typical = share**-level
+        classes = max(2, int((1 - share) * typical / TOKENS_IN_CLASS))
         counts = np.ones(size, np.int64)
+        frequent = rarity >= FREQUENT
+        if share * share * typical <= classes + 1.01:
+            frequent[:] = False  # the level's smallest sets are too small for pairs
+        kind = np.where(frequent, ((tokens >> np.uint64(8)) % np.uint64(classes)).astype(np.int64), -1)
         counts[np.unique(kind, return_index=True)[1]] = 0
         counts[~frequent] = 1
         end = int(np.searchsorted(np.cumsum(counts), missing + 1)) + 1
-        tokens, rarity, kind = tokens[:end], rarity[:end], kind[:end]
-        found.append(tokens[(kind == CLASSES) & (rarity > 1)])
-        for k in range(CLASSES):
-            of = np.sort(tokens[kind == k])
-            a, b = np.triu_indices(len(of), 1)
-            found.append(mix(of[a] * _PAIR + of[b]))
+        signs = [tokens[:end][(kind[:end] < 0) & (rarity[:end] > 1)]]
+        by_class = np.lexsort((tokens[:end], kind[:end]))
+        by_class = by_class[kind[by_class] >= 0]
+        token, kind, apart = tokens[by_class], kind[by_class], 1
+        while (same := kind[apart:] == kind[:-apart]).any():
+            signs.append(mix(token[:-apart][same] * _PAIR + token[apart:][same]))
+            apart += 1
+        found.append(mix(np.concatenate(signs) ^ np.uint64(level)))
     return np.unique(np.concatenate(found))
 
 
@@ -188,7 +195,7 @@ def _compare(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """
     near = components(postings.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     near = near.withColumnRenamed("node", "doc_id")
-    sized = sets.select("doc_id", "n_shingles").join(near, "doc_id")
+    sized = postings.select("doc_id", "n_shingles").distinct().join(near, "doc_id")
     weights = stored(sized.groupBy("component").agg(F.sum("n_shingles").alias("weight")), "weights")
     near = stored(near.join(weights, "component"), "places")
     whole = near.where(F.col("weight") <= GROUP_SHINGLES).select("doc_id", F.xxhash64("component").alias("place"))
@@ -232,7 +239,7 @@ def group_similar(
 
     Words are lower-cased (A-Z).  Documents link when their sets of
     distinct ``shingle_words``-word shingles have a Jaccard similarity of
-    ``percent`` / 100 or more; component_id is the smallest doc_id that
+    ``percent`` / 100 (1 to 99) or more; component_id is the smallest doc_id that
     links lead to, the document's own included.  A text with fewer words
     is one shingle; a null or empty one has none and links with nothing.
     Rows with a null doc_id are returned with a null component_id.
@@ -244,11 +251,10 @@ def group_similar(
         profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")).where("first_id IS NOT NULL"),
         "classes",
     )
-    open_ = stored(
-        profiles.where("signatures IS NOT NULL")
-        .join(classes.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same], "left_semi")
-        .dropDuplicates(["doc_id", *same]),
-        "open_sets",
+    first = classes.select(F.col("first_id").alias("doc_id"), *same)
+    open_ = (
+        profiles.where("signatures IS NOT NULL").select("doc_id", *same, "signatures")
+        .join(first, ["doc_id", *same], "left_semi")
     )
     postings = open_.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
     shared = stored(
@@ -258,7 +264,8 @@ def group_similar(
         "signatures",
     )
     postings = stored(postings.join(shared, "signature").drop("n"), "postings")
-    links = _compare(open_, postings, percent)
+    sets = profiles.where("signatures IS NOT NULL").select("doc_id", "n_shingles", "signatures", "shingles")
+    links = _compare(sets, postings, percent)
     found = components(links)
     groups_of = stored(
         classes.join(found, classes.first_id == found.node, "left")
