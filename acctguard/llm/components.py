@@ -18,8 +18,9 @@ def components(edges: DataFrame) -> DataFrame:
     has very many edges.  Null ends and loops are ignored; an empty edge
     table gives an empty result.
     """
-    both = edges.where("a <> b").select("a", "b")
-    both = stored(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    # each edge is turned round as it comes: working ``edges`` out a second time could give other edges
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.where("a <> b").select(F.inline(ways)).distinct(), "edges")
     labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
         near = both.join(labels, both.b == labels.node).select("a", "label")

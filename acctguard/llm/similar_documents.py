@@ -216,7 +216,7 @@ def _compare(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     tasks = max(1, -(-total // (GROUP_SHINGLES // 4)))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
+        table = table.sort_by([("place", "ascending"), ("doc_id", "ascending")])  # a repeated task finds the same links
         place, ids = table["place"].to_numpy(), table["doc_id"].to_numpy()
         sets, signatures = unpack(table["shingles"], np.uint64), table["signatures"].combine_chunks()
         ends, values = signatures.offsets.to_numpy(), signatures.values.to_numpy()

@@ -163,7 +163,7 @@ def link_vectors(
     tasks = max(1, -(-total // TASK_ROWS))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
+        table = table.sort_by([("place", "ascending"), ("vec_id", "ascending")])
         place, ids = table["place"].to_numpy(), table["vec_id"].to_numpy()
         unit = np.concatenate(unpack(table["unit"], np.float64)).reshape(-1, size)
         keys = np.concatenate(unpack(table["code"], np.int32)).reshape(len(ids), -1)
