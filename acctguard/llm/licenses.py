@@ -63,6 +63,11 @@ def _smallest(band: int) -> Callable[[Column], Column]:
     return lambda i: F.array_min(F.slice(F.col(f"b{band}"), i, WINDOW))
 
 
+def _behind(band: int) -> Column:
+    """The shingles whose hashes are the smallest of a band in some window."""
+    return F.filter("s", lambda x: F.array_contains(F.col(f"k{band}"), F.xxhash64(x, F.lit(band))))
+
+
 def find_licenses(
     docs: DataFrame, notices: dict[str, str] = NOTICES, least_contained: float = 0.9, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -81,7 +86,8 @@ def find_licenses(
     known = _worked_out(known, F.col("name"), _shingles("w").alias("s"))
     bands = [F.transform(_starts("s"), _smallest(b)).alias(f"k{b}") for b in range(BANDS)]
     known = _worked_out(known, F.col("name"), F.col("s"), *[_band("s", b).alias(f"b{b}") for b in range(BANDS)])
-    templates = known.select("name", "s", *bands).collect()
+    known = _worked_out(known, F.col("name"), F.col("s"), *bands)
+    templates = known.select("*", F.array_distinct(F.concat(*[_behind(b) for b in range(BANDS)])).alias("behind")).collect()
     longest = max(len(t["s"]) for t in templates)
 
     def literal(values: list[int]) -> Column:
@@ -94,7 +100,9 @@ def find_licenses(
         return F.when(F.arrays_overlap(F.col(f"b{b}"), keys), windows).otherwise(F.array().cast("array<int>"))
 
     words = _worked_out(docs, F.col(key).alias("doc_id"), _words(F.col(text)).alias("w"))
-    cut = _worked_out(words, F.col("doc_id"), _shingles("w").alias("s")).where(F.size("s") > 0)
+    # only a text with a shingle behind some notice's smallest hash can have a window that meets the notice
+    behind = literal([x for t in templates for x in t["behind"]])
+    cut = _worked_out(words, F.col("doc_id"), _shingles("w").alias("s")).where(F.arrays_overlap("s", behind))
     hashed = _worked_out(cut, F.col("doc_id"), F.col("s"), *[_band("s", b).alias(f"b{b}") for b in range(BANDS)])
     met_at = F.array_distinct(F.concat(*[met(b) for b in range(BANDS)]))
     windows = _worked_out(hashed, F.col("doc_id"), F.col("s"), met_at.alias("at"))
