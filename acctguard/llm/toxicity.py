@@ -68,20 +68,18 @@ def fit_non_negative(
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk, by Adam.
 
     ``toxic`` and ``unlabelled`` are dense 0/1 feature matrices, ``prior``
-    is the share of toxic documents among the unlabelled ones.  The
-    products with the matrices are taken in the matrices' own precision.
+    is the share of toxic documents among the unlabelled ones.
     """
     w = np.zeros(toxic.shape[1] + 1)
     p = np.hstack([toxic, np.ones((len(toxic), 1), toxic.dtype)])
     u = np.hstack([unlabelled, np.ones((len(unlabelled), 1), toxic.dtype)])
     first, second = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, rounds + 1):
-        short = w.astype(toxic.dtype)  # a product of two kinds would copy the whole matrix each time
-        zp, zu = p @ short, u @ short
-        as_negative = prior * (_sigmoid(zp) @ p / len(p))
+        zp, zu = p @ w, u @ w
+        as_negative = prior * _sigmoid(zp) @ p / len(p)
         negative = _sigmoid(zu) @ u / len(u) - as_negative
         risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        positive = -prior * (_sigmoid(-zp) @ p / len(p))
+        positive = -prior * _sigmoid(-zp) @ p / len(p)
         grad = positive + negative if risk >= 0 else -negative
         grad = grad + decay * np.append(w[:-1], 0)
         first = 0.9 * first + 0.1 * grad
@@ -130,7 +128,8 @@ def fit_toxicity(
     chosen = np.sort(np.argsort(-np.abs(seen_toxic - seen) / spread, kind="stable")[:most_features])
 
     def dense(sets: list[np.ndarray]) -> np.ndarray:
-        return np.array([np.isin(chosen, s) for s in sets], np.float32)
+        # of the weights' own kind: else each product would convert the whole matrix
+        return np.array([np.isin(chosen, s) for s in sets], np.float64)
 
     found, bias = fit_non_negative(dense(toxic), dense(others), min(float(share), 0.95))
     weights = np.zeros(size)
