@@ -24,17 +24,18 @@ def components(edges: DataFrame) -> DataFrame:
     labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
         near = both.join(labels, both.b == labels.node).select("a", "label")
+        own = labels.select(F.col("node").alias("a"), "label", F.col("label").alias("old"))
         least = stored(
-            near.unionByName(labels.select(F.col("node").alias("a"), "label"))
-            .groupBy("a").agg(F.min("label").alias("label")),
+            own.unionByName(near, allowMissingColumns=True)
+            .groupBy("a").agg(F.min("label").alias("label"), F.min("old").alias("old")),
             "least",
         )
         up = labels.select(F.col("node").alias("label"), F.col("label").alias("upper"))
         new = stored(
-            least.join(up, "label").select(F.col("a").alias("node"), F.least("label", "upper").alias("label")),
+            least.join(up, "label").select(F.col("a").alias("node"), F.least("label", "upper").alias("label"), "old"),
             "labels",
         )
-        moved = new.join(labels.withColumnRenamed("label", "old"), "node").where("label <> old").limit(1).count()
-        labels = new
+        moved = new.where("label <> old").limit(1).count()
+        labels = new.drop("old")
         if not moved:
             return labels.withColumnRenamed("label", "component")
