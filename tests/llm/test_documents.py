@@ -118,6 +118,22 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT")]
 
 
+def test_every_wording_is_found_anywhere_in_a_text(spark):
+    rng = random.Random(5)
+    wordings = [(name, x) for name, given in licenses.NOTICES.items() for x in given]
+    rows, expected = [], set()
+    for i in range(20 * len(wordings)):
+        name, notice = wordings[i % len(wordings)]
+        before, after = (" ".join(rng.choices([f"w{k}" for k in range(300)], k=rng.randrange(40))) for _ in range(2))
+        rows.append((i, f"{before}\n{notice}\n{after}"))
+        expected.add((i, name))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} - expected == set()
+    assert len(found) >= 0.99 * len(expected)
+    reserved = [i for i, name in expected if name == "All-Rights-Reserved"]
+    assert {r.doc_id for r in found if r.license == "All-Rights-Reserved"} == set(reserved)
+
+
 def test_main_text_of_a_page():
     page = "<nav>Menu</nav><article><h1>Title</h1><p>One, two &amp; three.<p>Four<br>five</article><div class='comments'><p>No</p></div>"
     assert main_text(page) == "Title\nOne, two & three.\nFour five"
