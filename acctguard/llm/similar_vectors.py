@@ -24,6 +24,10 @@ from acctguard.llm.tables import stored, unpack
 
 CHUNK = 1000
 TASK_ROWS = 20_000
+#: Comparisons that take as long as moving one vector to a bucket.
+MOVED = 500
+#: Plans with so many tables are not considered.
+MOST_TABLES = 1000
 
 
 @dataclass
@@ -54,19 +58,62 @@ def learn_rotation(unit: np.ndarray, rng: np.random.Generator, rounds: int = 30)
     return rotation
 
 
+def pairs_at(unit: np.ndarray, centre: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Made pairs at a cosine of ``cosine``: vectors of ``unit``, and each one's partner.
+
+    Both partners have the same share of the common direction, as vectors of
+    one collection do, so all their difference lies in what centring leaves.
+    They differ in the direction in which two other vectors differ.
+    """
+    length = np.linalg.norm(centre)
+    common = centre / length if length > 0 else centre
+    shared = np.outer(unit @ common, common)
+    own = unit - shared
+    square = (own**2).sum(axis=1)
+    apart = unit[rng.permutation(len(unit))] - unit[rng.permutation(len(unit))]
+    apart -= np.outer(apart @ common, common)
+    apart -= own * ((apart * own).sum(axis=1) / np.maximum(square, 1e-12))[:, None]
+    size = np.linalg.norm(apart, axis=1)
+    # the rest are so near the common direction that no partner is as far off
+    usable = (square > (1 - cosine) / 2) & (size > 1e-9)
+    own, shared, apart, size, square = own[usable], shared[usable], apart[usable], size[usable], square[usable]
+    turn = 1 - (1 - cosine) / square
+    other = own * turn[:, None] + apart * (np.sqrt(square * (1 - turn**2)) / size)[:, None]
+    return unit[usable], shared + other
+
+
 def plan_codes(sample: np.ndarray, rows: int, cosine: float, recall: float) -> Codes:
     """Codes for ``rows`` vectors such that a pair at the threshold meets in a table with probability ``recall``.
 
-    Tables have about one bucket per 64 vectors.  Two vectors at an angle a
-    differ in a share a / pi of their bits.
+    How many bits such a pair shares depends on what centring leaves of the
+    vectors, so it is measured on pairs made from the sample.  Tables have
+    about one bucket per 64 vectors, or larger ones where these take less
+    work in all: fewer bits need fewer tables.  With no bits at all, every
+    vector is compared with every other.
     """
-    bits = int(np.clip(np.round(np.log2(max(rows, 1) / 64)), 2, 24))
-    agree = (1 - np.arccos(cosine) / np.pi) ** bits
-    tables = int(np.ceil(np.log(1 - recall) / np.log(1 - agree)))
+    most = int(np.clip(np.round(np.log2(max(rows, 1) / 64)), 2, 24))
     centre, rng = sample.mean(axis=0), np.random.default_rng(0)
+    one, other = pairs_at(sample, centre, cosine, rng)
+    axes = learn_rotation(sample - centre, rng)
+    if not len(one):
+        return Codes(centre, axes, 0, 1)
+    # pairs differ in how many bits they share: the chance to meet is taken pair by pair
+    agree = (((one - centre) @ axes > 0) == ((other - centre) @ axes > 0)).mean(axis=1)
+
+    def tables_for(bits: int) -> int:
+        wanted = 1
+        while wanted < MOST_TABLES and (1 - (1 - agree**bits) ** wanted).mean() < recall:
+            wanted += max(1, wanted // 16)
+        return wanted
+
+    def work(bits: int) -> float:
+        bucket = rows / 2**bits
+        return tables_for(bits) * (MOVED * np.ceil(bucket / CHUNK) + bucket) if tables_for(bits) < MOST_TABLES else np.inf
+
+    bits = min(range(most, -1, -1), key=work)
+    tables = tables_for(bits)
     turns = -(-bits * tables // sample.shape[1])
-    axes = np.hstack([learn_rotation(sample - centre, rng) for _ in range(turns)])
-    return Codes(centre, axes, bits, tables)
+    return Codes(centre, np.hstack([axes] + [learn_rotation(sample - centre, rng) for _ in range(turns - 1)]), bits, tables)
 
 
 def _numbers(column: pa.Array | pa.ChunkedArray, size: int | None) -> tuple[np.ndarray, np.ndarray]:

@@ -113,6 +113,22 @@ def test_links_between_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+@pytest.mark.parametrize("unrelated", [0.0, 0.5, 0.7])
+def test_codes_find_pairs_right_at_the_threshold_beside_a_common_direction(unrelated):
+    rng = np.random.default_rng(2)
+    own = rng.standard_normal((8000, 63))
+    own /= np.linalg.norm(own, axis=1)[:, None]
+    apart = rng.standard_normal(own.shape)
+    apart -= own * (apart * own).sum(axis=1)[:, None]
+    apart /= np.linalg.norm(apart, axis=1)[:, None]
+    turn = 1 - 0.0999 / (1 - unrelated)
+    partner = own * turn + apart * np.sqrt(1 - turn**2)
+    one, other = (np.hstack([np.full((8000, 1), np.sqrt(unrelated)), x * np.sqrt(1 - unrelated)]) for x in (own, partner))
+    assert ((one * other).sum(axis=1) >= 0.9).all()
+    codes = similar_vectors.plan_codes(np.vstack([one, other]), 20_000, 0.9, 0.98)
+    assert (codes.keys(one) == codes.keys(other)).any(axis=1).mean() >= 0.97
+
+
 def test_license_notices(spark):
     docs = spark.createDataFrame([(1, "some words. Released under the MIT License. More words"), (2, "no notice"), (3, None)], "doc_id long, text string")
     assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()] == [(1, "MIT")]
