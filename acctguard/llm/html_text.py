@@ -3,8 +3,9 @@
 Every paragraph earns points for its length and its commas and passes them
 to its parent and, halved, to the element above.  An element's points are
 discounted by the share of its text that lies in links.  The best container
-is kept together with those of its siblings that score well enough, and
-its text blocks are joined in page order.
+is kept together with what stands beside it: headings, and text and
+elements with few links or a good score.  The text blocks are joined in
+page order.
 """
 
 from __future__ import annotations
@@ -36,7 +37,10 @@ UNLIKELY = re.compile(
 )
 #: A new element of these kinds ends an open one of the same row.
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
+#: Text with a smaller share in links belongs to the article it stands beside.
+FEW_LINKS = 0.25
 
 
 class Element:
@@ -51,6 +55,13 @@ class Element:
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
+    def line(self) -> Iterator[Element]:
+        """The element and all that it lies in, from the inside out."""
+        x: Element | None = self
+        while x:
+            yield x
+            x = x.parent
+
 
 class PageReader(HTMLParser):
     """Collects a page's text blocks, each with the element that holds it."""
@@ -84,11 +95,10 @@ class PageReader(HTMLParser):
             self._close_before(tag)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         page_header = tag == "header" and not self._inside("article", "main")
-        out = self.at.out or tag in LEFT_OUT or page_header or (
-            tag not in ("html", "body", "article", "main") and bool(named) and bool(UNLIKELY.search(named))
-        )
+        out = self.at.out or tag in LEFT_OUT or page_header
+        unlikely = tag not in ("html", "body", "article", "main") and bool(named) and bool(UNLIKELY.search(named))
         self.links += tag == "a"
-        self.at = Element(tag, self.at, out)
+        self.at = Element(tag, self.at, out or unlikely)
 
     def _inside(self, *tags: str) -> bool:
         x = self.at
@@ -133,6 +143,10 @@ class PageReader(HTMLParser):
                 self.linked += len(data)
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one to a line; empty for a null or empty page."""
     if not html:
@@ -141,16 +155,15 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    blocks = page.blocks
     containers: dict[Element, None] = {}
-    for holder, text, linked in page.blocks:
-        x: Element | None = holder
-        while x:
+    for holder, text, linked in blocks:
+        for x in holder.line():
             x.size += len(text)
             x.linked += linked
-            x = x.parent
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         # text right inside a container counts for that container itself
-        near = holder.parent if holder.tag in ("p", "pre", "blockquote", "li", "td", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and holder.parent else holder
+        near = holder.parent if holder.tag in HEADINGS | {"p", "pre", "blockquote", "li", "td", "dd"} and holder.parent else holder
         near.points += points
         containers[near] = None
         if near.parent:
@@ -161,14 +174,22 @@ def main_text(html: str | None) -> str:
     articles = [x for x in containers if x.tag in ("article", "main")]
     best = max(articles or containers, key=Element.score)
     enough = SIBLING_SHARE * best.score()
-    kept = {best} | {x for x in containers if x.parent is best.parent and best.parent and x.score() >= enough}
-
-    def is_kept(x: Element | None) -> bool:
-        while x and x not in kept:
-            x = x.parent
-        return x is not None
 
-    return "\n".join(text for holder, text, _ in page.blocks if is_kept(holder))
+    def is_kept(holder: Element, text: str, linked: int) -> bool:
+        beside = None
+        for x in holder.line():
+            if x is best:
+                return True
+            if x is best.parent:
+                # text right in the parent stands beside the best container by itself
+                return linked < FEW_LINKS * len(text) if beside is None else belongs(beside)
+            beside = x
+        return False
+
+    def belongs(x: Element) -> bool:
+        return x.tag in HEADINGS or x.linked < FEW_LINKS * x.size or (x in containers and x.score() >= enough)
+
+    return "\n".join(block[1] for block in blocks if is_kept(*block))
 
 
 def extract_text(pages: DataFrame, html: str = "html", result: str = "text") -> DataFrame:

@@ -156,6 +156,15 @@ def test_main_text_of_a_page():
     assert main_text(None) == ""
 
 
+LONG = "A long paragraph, with commas, that says something about its subject, and then goes on for a while."
+
+
+def test_headings_and_paragraphs_beside_the_best_container_stay():
+    inner = "".join(f"<p>{LONG}</p>" for _ in range(4))
+    page = f"<body><h1>Title</h1><div>{inner}</div><section><p>Short part.</p></section><p>The end.</p><p><a href='/'>More pages</a></p></body>"
+    assert main_text(page).split("\n") == ["Title", *[LONG] * 4, "Short part.", "The end."]
+
+
 def test_given_url_rules(spark):
     urls = ["http://A.example.org/es/x", "https://b.org/q?x", "http://c.com/de/1", "no address", None, "http://org.net/fr/"]
     found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
