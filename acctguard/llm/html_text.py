@@ -6,6 +6,9 @@ discounted by the share of its text that lies in links.  The best container
 is kept together with what stands beside it: headings, and text and
 elements with few links or a good score.  The text blocks are joined in
 page order.
+
+Elements named like menus or comments are left out, unless the page's text
+itself lies in them.
 """
 
 from __future__ import annotations
@@ -44,12 +47,15 @@ FEW_LINKS = 0.25
 
 
 class Element:
-    """An element with its points, its text length and the part of it in links."""
+    """An element with its points, its text length and the part of it in links.
+
+    ``out``: its text is never read; ``unlikely``: its name speaks against it.
+    """
 
-    __slots__ = ("tag", "parent", "out", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "out", "unlikely", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Element | None, out: bool, unlikely: bool = False):
+        self.tag, self.parent, self.out, self.unlikely = tag, parent, out, unlikely
         self.points, self.size, self.linked = 0.0, 0, 0
 
     def score(self) -> float:
@@ -70,6 +76,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
         self.blocks: list[tuple[Element, str, int]] = []
+        self.articles: list[Element] = []
         self.parts: list[str] = []
         self.linked = self.links = 0
 
@@ -98,7 +105,9 @@ class PageReader(HTMLParser):
         out = self.at.out or tag in LEFT_OUT or page_header
         unlikely = tag not in ("html", "body", "article", "main") and bool(named) and bool(UNLIKELY.search(named))
         self.links += tag == "a"
-        self.at = Element(tag, self.at, out or unlikely)
+        self.at = Element(tag, self.at, out, unlikely)
+        if tag in ("article", "main") and not out:
+            self.articles.append(self.at)
 
     def _inside(self, *tags: str) -> bool:
         x = self.at
@@ -147,6 +156,42 @@ def _points(text: str) -> float:
     return 1 + text.count(",") + min(len(text) / 100, 3)
 
 
+def _likely_blocks(page: PageReader) -> list[tuple[Element, str, int]]:
+    """The blocks outside of elements that are left out for their name.
+
+    An element stays in spite of its name if it holds an article or most of
+    the page's points, and no article stands free beside it: long comments
+    don't push out the article they are on.  What lies inside it is then
+    judged by itself.
+    """
+    total = sum(_points(text) for _, text, _ in page.blocks)
+    spared: set[Element] = set()
+
+    def outermost(x: Element) -> Element | None:
+        found = None
+        for y in x.line():
+            if y.unlikely and y not in spared:
+                found = y
+        return found
+
+    while True:
+        around = [outermost(x) for x in page.articles]
+        more = set() if None in around else {x for x in around if x}
+        held: dict[Element, float] = {}
+        free = []
+        for block in page.blocks:
+            x = outermost(block[0])
+            if x:
+                held[x] = held.get(x, 0.0) + _points(block[1])
+            else:
+                free.append(block)
+        standing = [x for x, y in zip(page.articles, around) if y is None]
+        more |= {x for x, points in held.items() if points > total / 2 and all(y in x.line() for y in standing)}
+        if not more:
+            return free
+        spared |= more
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, one to a line; empty for a null or empty page."""
     if not html:
@@ -155,7 +200,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = _likely_blocks(page)
     containers: dict[Element, None] = {}
     for holder, text, linked in blocks:
         for x in holder.line():
@@ -187,7 +232,7 @@ def main_text(html: str | None) -> str:
         return False
 
     def belongs(x: Element) -> bool:
-        return x.tag in HEADINGS or x.linked < FEW_LINKS * x.size or (x in containers and x.score() >= enough)
+        return not x.unlikely and (x.tag in HEADINGS or x.linked < FEW_LINKS * x.size or (x in containers and x.score() >= enough))
 
     return "\n".join(block[1] for block in blocks if is_kept(*block))
 

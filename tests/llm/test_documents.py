@@ -165,6 +165,17 @@ def test_headings_and_paragraphs_beside_the_best_container_stay():
     assert main_text(page).split("\n") == ["Title", *[LONG] * 4, "Short part.", "The end."]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_named_after_its_sidebar_keeps_the_text(tag):
+    page = f"<div id='page' class='has-sidebar'><{tag}><p>{LONG}</p><p>{LONG}</p></{tag}><div class='sidebar'><p>Aside</p></div></div>"
+    assert main_text(page) == f"{LONG}\n{LONG}"
+
+
+def test_comments_in_articles_of_their_own_stay_out():
+    page = f"<article><p>{LONG}</p></article><div id='comments'><article><p>{LONG} No.</p><p>{LONG}</p></article></div>"
+    assert main_text(page) == LONG
+
+
 def test_given_url_rules(spark):
     urls = ["http://A.example.org/es/x", "https://b.org/q?x", "http://c.com/de/1", "no address", None, "http://org.net/fr/"]
     found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
