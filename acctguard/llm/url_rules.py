@@ -60,14 +60,12 @@ def _tokens() -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts), lambda x: ~x.endswith(":")))
 
 
-def mine_rules(
-    examples: DataFrame, least_support: float = 0.002, least_confidence: float = 0.8, most_tokens: int = 3
-) -> DataFrame:
+def mine_rules(examples: DataFrame, least_support: float = 0.002, least_confidence: float = 0.8) -> DataFrame:
     """(tokens, verdict, confidence, support) mined from ``examples`` (tokens, verdict)."""
     labelled = examples.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(labelled)
     target = F.element_at("consequent", 1)
-    return model.associationRules.where(target.startswith("verdict:") & (F.size("antecedent") <= most_tokens)).select(
+    return model.associationRules.where(target.startswith("verdict:")).select(
         F.array_sort("antecedent").alias("tokens"),
         F.substring_index(target, ":", -1).alias("verdict"), "confidence", "support",
     )

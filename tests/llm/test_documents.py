@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from acctguard.llm import decontamination, licenses, packing, similar_documents, similar_vectors, substrings
 from acctguard.llm.components import components
 from acctguard.llm.html_text import main_text
-from acctguard.llm.url_rules import judge_urls
+from acctguard.llm.url_rules import judge_urls, mine_rules
 
 
 def _texts() -> list[tuple[int | None, str | None]]:
@@ -181,3 +181,10 @@ def test_given_url_rules(spark):
     found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
     assert [r.rule for r in found] == ["example.org/es/", "org/", "com/de/", None, None, None]
     assert found[0].host == "a.example.org" and found[3].host == found[4].path == ""
+
+
+def test_mined_rules_may_need_many_tokens(spark):
+    tokens = ["path:a", "path:b", "path:c", "path:d"]
+    rows = [(tokens, "block")] * 5 + [([t for t in tokens if t != left], "allow") for left in tokens for _ in range(5)]
+    blocking = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).where("verdict = 'block'")
+    assert [r.tokens for r in blocking.collect()] == [tokens]
