@@ -11,8 +11,11 @@ a small share of it.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -21,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from acctguard.llm.words import find_words, hash_words, slices
+from acctguard.llm.words import SEPARATORS, Words, find_words, hash_words, slices
 
 WINDOW = 2048
 END_ID = 1
 GROUP_DOCS = 2000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+#: Latin letters that no normal form joins with a neighbour of this list.
+LETTERS = "".join(chr(c) for c in (*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)))
 
 
 class OpenWindows:
@@ -78,45 +83,112 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return window, offset
 
 
+def _part_borders() -> tuple[np.ndarray, np.ndarray]:
+    """For two neighbouring bytes (first * 256 + second): does a part begin at the second, does one end before it?
+
+    Letters, single digits and runs of marks are parts of their own.
+    Apostrophes and bytes beyond ASCII stay with what is beside them, since
+    what they belong to depends on it.
+    """
+    letter, digit, mark, joins, gap = range(5)
+    kind = np.full(256, joins)
+    kind[:128] = [letter if chr(b).isalpha() else digit if chr(b).isdigit() else mark for b in range(128)]
+    kind[ord("'")], kind[list(SEPARATORS)] = joins, gap
+    one, two = np.repeat(kind, 256), np.tile(kind, 256)
+    apart = ((one != two) & (one != joins) & (two != joins)) | (one == gap) | (two == gap) | ((one == digit) & (two == digit))
+    return apart & (two != gap), apart & (one != gap)
+
+
+_BEGINS, _ENDS = _part_borders()
+
+
+def find_parts(words: Words) -> Words:
+    """The words cut further wherever ASCII letters, digits and marks meet."""
+    data = words.data
+    if len(data) < 2:
+        return words
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    start, end = np.flatnonzero(_BEGINS[pairs]) + 1, np.flatnonzero(_ENDS[pairs]) + 1
+    if len(start) < len(end):
+        start = np.concatenate([[0], start])
+    borders = np.concatenate([words.start, [len(data)]])[words.offsets]
+    return Words(data, start, end, np.searchsorted(start, borders))
+
+
 class WordTokenizer:
-    """Token ids of whole texts, by a tokenizer whose tokens never cross white space; each word is encoded once."""
+    """Token ids of whole texts; each distinct piece of a word is encoded once.
+
+    For tokenizers whose tokens cross neither white space nor a border
+    between ASCII letters, digits and marks.  Texts that hold one of the
+    tokenizer's special tokens are cut at white space alone, so that these
+    are found.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [str(t.content).lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ignores_case = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        self.as_read = {ord(x): self._as_read(x) for x in LETTERS}
+        self.plain = re.compile(f"[{LETTERS}]+").fullmatch
         self.forget()
 
+    def _as_read(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets it, after normalising and cutting."""
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))[0][0]
+
+    def _encode(self, parts: list[str]) -> list[list[int]]:
+        """Ids of each part; letters alone go straight to the model, since nothing in them is to be cut."""
+        model = self.tokenizer.model
+        ids = [[t.id for t in model.tokenize(x.translate(self.as_read))] if self.plain(x) else None for x in parts]
+        rest = [i for i, x in enumerate(ids) if x is None]
+        for i, x in zip(rest, self.tokenizer.encode_batch([parts[i] for i in rest], add_special_tokens=False)):
+            ids[i] = x.ids
+        return ids
+
     def forget(self) -> None:
         self.slot: dict[int, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _parts(self, texts: pa.Array) -> Words:
+        words = find_words(texts, lower=True)
+        data = words.data.tobytes()
+        if any(token in data for token in self.special):
+            return find_words(texts)
+        return find_parts(words if self.ignores_case else find_words(texts))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``END_ID``, and the texts' offsets among them."""
-        words = find_words(texts)
-        keys, first, place = np.unique(hash_words(words), return_index=True, return_inverse=True)
+        parts = self._parts(texts)
+        coded = pa.array(hash_words(parts)).dictionary_encode()
+        place, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        # hashes are numbered in the order in which they first occur
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(place), prepend=-1)) if len(place) else place
         if len(self.slot) > KNOWN_WORDS:
             self.forget()
-        names = keys.tolist()
         new = [i for i, k in enumerate(names) if k not in self.slot]
         if new:
             at = first[new]
-            data = words.data.tobytes()
-            found = self.tokenizer.encode_batch(
-                [data[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())],
-                add_special_tokens=False,
-            )
-            ids = [x.ids for x in found]
+            data = parts.data.tobytes()
+            ids = self._encode([data[a:b].decode() for a, b in zip(parts.start[at].tolist(), parts.end[at].tolist())])
             self.slot |= {names[i]: len(self.slot) + n for n, i in enumerate(new)}
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.array([t for x in ids for t in x], np.uint32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
         slot = np.fromiter((self.slot[k] for k in names), np.int64, len(names))[place]
         size = self.ends[slot + 1] - self.ends[slot]
         total = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.ends[slot] - total[:-1], size) + np.arange(total[-1])]
-        ends = total[words.offsets]
+        ends = total[parts.offsets]
         return np.insert(ids, ends[1:], END_ID), ends + np.arange(len(ends))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words it knows by then."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordTokenizer(path)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, window: int = WINDOW, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -132,8 +204,7 @@ def pack_documents(
     groups = max(1, -(-docs.count() // GROUP_DOCS))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in slices(batches, text, 2 << 20):
             ids, ends = tokenizer.encode(batch[text])
             size = np.diff(ends)
