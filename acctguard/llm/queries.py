@@ -11,6 +11,7 @@ from acctguard.llm import (
     decontamination,
     html_text,
     licenses,
+    nearest_vectors,
     packing,
     quality,
     similar_documents,
@@ -93,3 +94,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per embedding its near copies: how many, and the group's smallest vec_id."""
     return similar_vectors.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
