@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acctguard.llm import (
     decontamination,
+    filter_audit,
     html_text,
     licenses,
     nearest_vectors,
@@ -99,3 +100,8 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order, for each language."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -23,10 +23,10 @@ from acctguard.session import work_path
 BLOCK_BYTES = 8 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back, which cuts its lineage."""
+def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written to the shared work folder, a table for each value of ``by``, and read back, which cuts its lineage."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
