@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from acctguard.llm import (
     filter_audit,
     html_text,
     licenses,
+    manifest,
     nearest_vectors,
     packing,
     quality,
@@ -105,3 +107,12 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove at each step of every order, for each language."""
     return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in a Merkle manifest, checked against a copy in which a fifth of the texts lost its capitals."""
+    docs = _table(spark, tables_dir, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = F.when(_held_out(5, 0), small).otherwise(F.col("text"))
+    leaf, claim = (manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), copied))
+    return manifest.build_manifest(docs, leaf, claim)
