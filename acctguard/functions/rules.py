@@ -43,6 +43,28 @@ DEFAULT_RULES: tuple[Rule, ...] = (
     Rule("incomplete_profile", 10, "profile_completeness < 0.40", lambda: F.col("profile_completeness") < 0.40),
 )
 
+
+@dataclass(frozen=True)
+class MeasureRule:
+    """A rule that compares one measure with a threshold."""
+
+    signal: str
+    measure: str
+    comparison: str
+    threshold: float
+
+
+# The standard rules that test a single measure, taken apart for tuning.
+MEASURE_RULES: tuple[MeasureRule, ...] = (
+    MeasureRule("high_login_freq", "logins_per_day", ">", 10.0),
+    MeasureRule("extreme_posts", "posts_per_day", ">", 100.0),
+    MeasureRule("low_ff_ratio", "ff_ratio", "<", 0.1),
+    MeasureRule("location_hopping", "location_changes", ">", 5.0),
+    MeasureRule("failed_login_flag", "failed_logins", ">", 5.0),
+    MeasureRule("community_reported", "reports", ">=", 3.0),
+    MeasureRule("incomplete_profile", "profile_completeness", "<", 0.40),
+)
+
 # The same predicates as DuckDB SQL text, for the reference queries.
 DEFAULT_RULE_SQL = {
     "high_login_freq": "logins_per_day > 10",

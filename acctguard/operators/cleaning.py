@@ -8,8 +8,8 @@ integer counts.
 Scale notes.  Deduplication is the one shuffle of every column; its
 map-side partial aggregation removes copies before they travel.  Exact
 medians are taken from a (column, value, count) histogram: the shuffle
-carries distinct values only, and each column's final merge holds that
-column's distinct values, never its rows.  The fill values enter the row
+carries distinct values only, and the ranks are found range by range, so no
+task holds all values of a column.  The fill values enter the row
 projection as scalar subqueries over the same deduplicated input, whose
 exchange Spark reuses, so the export is scanned once.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctguard.functions.numeric import HALF_EVEN, div_round
+from acctguard.operators.ranks import exact_quantiles
 from acctguard.schema import COUNT_COLUMNS, DOUBLE_COLUMNS, INTEGER_COLUMNS, NUMERIC_COLUMNS
 
 # Upper caps per measure (no lower caps; the account age is never capped).
@@ -40,6 +41,7 @@ CLAMP_COLUMN = "profile_completeness"
 CLAMP_RANGE = (0.0, 1.0)
 
 _COUNT = "_rows"
+_FILLS = "_fills"
 
 
 def _keep_types(df: DataFrame, name: str, value: Column) -> Column:
@@ -130,30 +132,28 @@ def median_fill_values(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS
     all-null column gets a null fill value and a filled count of 0.
     """
     columns = tuple(c for c in columns if c in df.columns)
-    hist = value_histogram(df, columns)
-    per_column = hist.groupBy("column_name").agg(
-        F.percentile(F.col("value"), F.lit(0.5), F.col("n")).alias("fill_value"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-    )
-    return per_column.where(F.col("nulls") > 0).select(
+    medians = exact_quantiles(value_histogram(df, columns), ("column_name",), (0.5,))
+    fill = F.col("quantiles")[0]
+    return medians.where(F.col("nulls") > 0).select(
         "column_name",
-        F.col("fill_value").cast("double"),
-        F.when(F.col("fill_value").isNull(), F.lit(0)).otherwise(F.col("nulls")).cast("long").alias("filled_count"),
+        fill.alias("fill_value"),
+        F.when(fill.isNull(), F.lit(0)).otherwise(F.col("nulls")).cast("long").alias("filled_count"),
     )
 
 
 def fill_with(df: DataFrame, fills: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Replace nulls with the fill values of a (column_name, fill_value) table.
 
-    The values are read through one scalar subquery returning a struct,
-    which Spark runs once and reuses for every column.
+    The values are read through one scalar subquery returning a struct.  It
+    is a column of its own first: named once for each filled column, it
+    would also be planned once for each.
     """
     columns = tuple(c for c in columns if c in df.columns)
     wide = fills.agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("fill_value"))).alias(c) for c in columns]
     )
-    values = wide.select(F.struct(*columns).alias("fills")).scalar()
-    return _replace(df, {c: F.coalesce(F.col(c).cast("double"), values.getField(c)) for c in columns})
+    filled = df.withColumn(_FILLS, wide.select(F.struct(*columns)).scalar())
+    return _replace(filled, {c: F.coalesce(F.col(c).cast("double"), F.col(_FILLS)[c]) for c in columns}).drop(_FILLS)
 
 
 def fill_with_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:

@@ -14,9 +14,12 @@ round.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acctguard.operators.updates import day_number
 from acctguard.session import checkpoint_dir
 
 
@@ -85,3 +88,84 @@ def cluster_risk_summary(clusters: DataFrame, scored: DataFrame, min_size: int =
         F.coalesce(F.sum("bot"), F.lit(0)).cast("long").alias("labelled_bots"),
         F.max("top").alias("max_risk_score"),
     )
+
+
+# --- growth by day --------------------------------------------------------------------
+#
+# Accounts that the export alone links never part again, so each of its clusters is
+# one node from then on.  Only addresses that bring nodes together later are looked at.
+# They form a small graph, of which there is a copy for each day with the links known by
+# its end.  The clusters of all days are found in one search over these copies.
+
+
+def _later_links(raw: DataFrame, exported: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (node, day, accounts) and links (node, address, day), each with the day from which it exists.
+
+    Day 0 is the export.  A node is a cluster of the export, named after its
+    smallest account, or an account created later.  An address of the export
+    goes by the name of its cluster.
+    """
+    upserts = updates.where(F.col("op") == "upsert").select("user_id", "ip_address", "day")
+    seen = upserts.groupBy("user_id", "ip_address").agg(F.min("day").alias("day")).join(exported, "user_id", "left")
+    seen = seen.withColumn("node", F.coalesce("cluster_id", "user_id")).checkpoint()
+    created = seen.where("cluster_id IS NULL").groupBy("node").agg(F.min("day").alias("day"), F.lit(1).cast("long").alias("accounts"))
+    nodes = exported.groupBy(F.col("cluster_id").alias("node")).agg(F.lit(0).alias("day"), F.count(F.lit(1)).alias("accounts"))
+    places = raw.where("ip_address IS NOT NULL").select("user_id", "ip_address").join(exported, "user_id")
+    places = places.groupBy("ip_address").agg(F.min("cluster_id").alias("place"))
+    # no account id begins like this
+    address = F.coalesce("place", F.concat(F.lit("\uffffaddress "), F.col("ip_address")))
+    links = seen.where("ip_address IS NOT NULL").join(places, "ip_address", "left").select("node", address.alias("address"), "day")
+    links = links.where("node <> address").groupBy("node", "address").agg(F.min("day").alias("day"))
+    return nodes.unionByName(created).checkpoint(), links.checkpoint()
+
+
+def cluster_growth_by_day(
+    raw: DataFrame, updates: DataFrame, first_day: dt.date = dt.date(2026, 3, 1), days: int = 31
+) -> DataFrame:
+    """(day, cluster_id, cluster_size, size_before): every cluster of two or more accounts at the end of each day.
+
+    Accounts link as in ``ip_account_clusters``, from the day of the first
+    message that shows them at a shared address; links never lapse.
+    size_before is the size of the largest cluster of the day before whose
+    accounts the cluster contains, 0 if all of them are new.  Messages before
+    ``first_day`` act on the first day.
+    """
+    spark = raw.sparkSession
+    checkpoint_dir(spark)
+    day = F.greatest(day_number(F.col("updated_at"), first_day) + 1, F.lit(1))
+    updates = updates.withColumn("day", day).where(F.col("day") <= days)
+    exported = connected_components(raw.select("user_id").distinct(), ip_edges(raw, updates.limit(0)))
+    nodes, links = _later_links(raw, exported, updates)
+
+    def on_each_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", F.explode(F.sequence(F.greatest("day", F.lit(1)), F.lit(days))))
+
+    # the cluster behind an address of the export is linked with it from the start
+    hubs = links.join(nodes, links.address == nodes.node, "left_semi").select(F.col("address").alias("node"), "address", F.lit(1).alias("day")).distinct()
+    named = F.format_string("%04d %s", F.col("day"), F.col("node"))
+    edges = on_each_day(links.unionByName(hubs)).select(
+        named.alias("user_id"), F.format_string("%04d %s", "day", "address").alias("ip_address")
+    )
+    joined = connected_components(edges.select("user_id").distinct(), edges)
+    clusters = joined.select(
+        F.substring("user_id", 1, 4).cast("int").alias("day"), F.expr("substring(user_id, 6)").alias("node"),
+        F.expr("substring(cluster_id, 6)").alias("cluster_id"),
+    )
+    linked = links.select("node").unionByName(hubs.select("node")).distinct()
+    # nodes that nothing new is linked with stay as they are; single accounts are no clusters
+    kept = nodes.where("accounts > 1").join(linked, "node", "left_anti").withColumnRenamed("day", "since")
+    kept = kept.withColumn("day", F.lit(0)).transform(on_each_day).select(
+        "day", F.col("node").alias("cluster_id"), F.col("accounts").alias("cluster_size"), F.col("accounts").alias("size_before")
+    )
+    present = on_each_day(nodes.withColumn("since", F.col("day")).join(linked, "node", "left_semi"))
+    members = present.join(clusters, ["day", "node"], "left").withColumn("cluster_id", F.coalesce("cluster_id", "node"))
+    members = members.select("day", "node", "since", "accounts", "cluster_id").checkpoint()
+    sizes = members.groupBy("day", "cluster_id").agg(F.sum("accounts").alias("size")).checkpoint()
+    # where each node was the day before: in the export's own cluster, in a cluster of that day, or nowhere
+    earlier = members.join(sizes, ["day", "cluster_id"]).select((F.col("day") + 1).alias("day"), "node", F.col("size").alias("was"))
+    exported_size = F.when((F.col("day") == 1) & (F.col("since") == 0), F.col("accounts")).otherwise(F.lit(0))
+    grown = members.join(earlier, ["day", "node"], "left").groupBy("day", "cluster_id").agg(
+        F.max(F.coalesce("was", exported_size)).alias("size_before")
+    )
+    grown = sizes.where("size > 1").join(grown, ["day", "cluster_id"]).select("day", "cluster_id", F.col("size").alias("cluster_size"), "size_before")
+    return kept.unionByName(grown).withColumn("day", F.date_add(F.lit(first_day), F.col("day") - 1))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctguard.functions.numeric import units
+from acctguard.operators.ranks import exact_quantiles
 from acctguard.schema import FLAG_COLUMNS, TIERS
+from acctguard.session import checkpoint_dir
 
 HISTOGRAM_BINS = 29
 
@@ -143,58 +145,45 @@ def age_score_density(scored: DataFrame, age_width: int = 30) -> DataFrame:
 
 
 def tier_value_histogram(scored: DataFrame, value_col: str = "ff_ratio") -> DataFrame:
-    """(risk_tier, value, n) over the non-null values; the shuffle carries distinct values only."""
+    """(risk_tier, value, n) over the non-null values; the shuffle carries distinct values only.
+
+    The histogram is checkpointed, since what is built on it reads it several times.
+    """
+    checkpoint_dir(scored.sparkSession)
     return (
         scored.where(F.col(value_col).isNotNull())
         .groupBy("risk_tier", F.col(value_col).alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
 
 
-def _quartiles(value: Column, n: Column) -> Column:
-    return F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n)
-
-
 def quartile_fences(hist: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Per tier: n, q1, median, q3 (linear interpolation) and the outlier fences."""
-    stats = hist.groupBy("risk_tier").agg(
-        F.sum("n").cast("long").alias("n"), _quartiles(F.col("value"), F.col("n")).alias("_q")
+    q1, median, q3 = (F.col("quantiles")[i] for i in range(3))
+    return exact_quantiles(hist, ("risk_tier",), (0.25, 0.5, 0.75)).select(
+        "risk_tier",
+        "n",
+        q1.alias("q1"),
+        median.alias("median"),
+        q3.alias("q3"),
+        (q1 - F.lit(whisker) * (q3 - q1)).alias("low_fence"),
+        (q3 + F.lit(whisker) * (q3 - q1)).alias("high_fence"),
     )
-    return _with_fences(stats, whisker)
-
-
-def _with_fences(df: DataFrame, whisker: float) -> DataFrame:
-    q1, med, q3 = (F.col("_q")[i] for i in range(3))
-    return df.withColumns(
-        {
-            "q1": q1,
-            "median": med,
-            "q3": q3,
-            "low_fence": q1 - F.lit(whisker) * (q3 - q1),
-            "high_fence": q3 + F.lit(whisker) * (q3 - q1),
-        }
-    ).drop("_q")
 
 
 def ratio_box_stats(scored: DataFrame, value_col: str = "ff_ratio", whisker: float = 1.5) -> DataFrame:
     """Box-plot statistics per tier with a non-null value.
 
-    Everything comes from the (tier, value, count) histogram in one
-    pass: the quartiles are a window aggregate over each tier's distinct
-    values, and the whiskers and outlier count a grouped aggregate on
-    top.  Memory per task is bounded by a tier's distinct values.
+    Everything comes from the (tier, value, count) histogram: first the
+    quartiles, then, with the fences they give, the whiskers and the outlier
+    count as one aggregate.  No task holds all values of a tier.
     """
     hist = tier_value_histogram(scored, value_col)
-    per_tier = Window.partitionBy("risk_tier")
-    annotated = _with_fences(
-        hist.withColumns(
-            {"_q": _quartiles(F.col("value"), F.col("n")).over(per_tier), "_total": F.sum("n").over(per_tier)}
-        ),
-        whisker,
-    )
+    fenced = hist.join(F.broadcast(quartile_fences(hist, whisker)).withColumnRenamed("n", "_total"), "risk_tier")
     v = F.col("value")
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
-    return annotated.groupBy("risk_tier").agg(
+    return fenced.groupBy("risk_tier").agg(
         F.first("_total").cast("long").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),

@@ -143,3 +143,31 @@ STREAM_SHARED_IP_WATCH_SQL = (
     "SELECT ip_address, CAST(accounts AS BIGINT) AS accounts, f[1] AS alert_received_at FROM ranked "
     "WHERE accounts >= 2 AND k = 2"
 )
+
+# Each account's images in time order: the best export row, then its messages, the last of those with equal times.
+IMAGES_CTE = (
+    f"{SCORED_CHAIN}, {MSGS_CTE}, {image_chain('msgs', 'img', _MSG_META)}, "
+    "candidates AS (SELECT user_id, TIMESTAMP '2026-03-01' AS image_at, CAST(NULL AS TIMESTAMP) AS received_at, "
+    "CAST(NULL AS BIGINT) AS update_id, ip_address, risk_score, risk_tier FROM scored "
+    "UNION ALL SELECT user_id, updated_at, received_at, update_id, ip_address, risk_score, risk_tier FROM img "
+    "UNION ALL SELECT user_id, updated_at, received_at, update_id, NULL, NULL, NULL FROM msgs WHERE op = 'delete'), "
+    "images AS (SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY user_id, image_at "
+    "ORDER BY received_at DESC NULLS LAST, update_id DESC NULLS LAST, risk_score DESC) = 1), "
+    "ordered AS (SELECT *, lag(risk_tier) OVER w AS old_tier, lag(risk_score) OVER w AS old_score FROM images "
+    "WINDOW w AS (PARTITION BY user_id ORDER BY image_at))"
+)
+
+ACCOUNT_RISK_HISTORY_SQL = (
+    f"WITH {IMAGES_CTE}, changes AS (SELECT *, lead(image_at) OVER (PARTITION BY user_id ORDER BY image_at) AS valid_to "
+    "FROM ordered WHERE risk_tier IS DISTINCT FROM old_tier) "
+    "SELECT user_id, risk_tier, image_at AS valid_from, valid_to FROM changes WHERE risk_tier IS NOT NULL"
+)
+
+ACCOUNT_TAKEOVERS_SQL = (
+    f"WITH {IMAGES_CTE}, seen AS (SELECT user_id, lower(trim(ip_address, ' ')) AS ip, TIMESTAMP '1970-01-01' AS image_at FROM raw "
+    "UNION ALL SELECT user_id, lower(trim(ip_address, ' ')), image_at FROM images) "
+    "SELECT user_id, image_at AS moved_at, ip_address, old_score, risk_score AS new_score FROM ordered o "
+    "WHERE update_id IS NOT NULL AND risk_tier = 'High' AND old_tier <> 'High' AND ip_address IS NOT NULL "
+    "AND EXISTS (SELECT 1 FROM seen s WHERE s.user_id = o.user_id AND s.image_at < o.image_at AND s.ip IS NOT NULL) "
+    "AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = o.user_id AND s.image_at < o.image_at AND s.ip = lower(trim(o.ip_address, ' ')))"
+)

@@ -19,7 +19,7 @@ from acctguard.functions.numeric import (
     sql_ratio,
     sql_units,
 )
-from acctguard.functions.rules import DEFAULT_RULE_SQL, DEFAULT_RULES, sql_tier_of
+from acctguard.functions.rules import DEFAULT_RULES, DEFAULT_RULE_SQL, MEASURE_RULES, MeasureRule, sql_tier_of
 from acctguard.operators.cleaning import CLAMP_RANGE, DEFAULT_CAPS
 from acctguard.operators.reports import AGE_BUCKETS, LAST_AGE_BUCKET
 from acctguard.schema import COUNT_COLUMNS, DOUBLE_COLUMNS, FLAG_COLUMNS, INTEGER_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS
@@ -616,6 +616,29 @@ DEDUPE_REPORT_SQL = (
     "CAST(count(*) - (SELECT count(*) FROM dedup) AS BIGINT) AS dropped_rows FROM raw"
 )
 
+
+
+def _threshold_select(rule: MeasureRule) -> str:
+    fires = f"s.v {rule.comparison} c.t"
+    return (
+        f"SELECT '{rule.signal}' AS signal, {rule.threshold!r}::DOUBLE AS threshold, c.t, "
+        f"count_if({fires} AND y = 1)::HUGEINT AS b, count_if({fires} AND y = 0)::HUGEINT AS h, "
+        "count_if(y = 1)::HUGEINT AS bs, count_if(y = 0)::HUGEINT AS hs "
+        f"FROM (SELECT CAST({rule.measure} AS DOUBLE) AS v, is_bot_label AS y FROM scored) s CROSS JOIN "
+        f"(SELECT {rule.threshold!r}::DOUBLE AS t UNION SELECT CAST({rule.measure} AS DOUBLE) FROM scored WHERE {rule.measure} IS NOT NULL) c "
+        "GROUP BY c.t"
+    )
+
+
+# Every candidate threshold is tried on every row: for small tables only.
+RULE_THRESHOLD_SEARCH_SQL = (
+    f"WITH {SCORED_CHAIN}, tried AS ({_union(_threshold_select(r) for r in MEASURE_RULES)}), "
+    "judged AS (SELECT *, b * hs - h * bs AS lead, b / nullif(bs, 0) - h / nullif(hs, 0) AS separation FROM tried), "
+    "best AS (SELECT * FROM judged QUALIFY row_number() OVER (PARTITION BY signal ORDER BY lead DESC, t) = 1) "
+    "SELECT j.signal, j.threshold, j.separation, CASE WHEN j.separation IS NOT NULL THEN b.t END AS best_threshold, "
+    "b.separation AS best_separation FROM judged j JOIN best b ON b.signal = j.signal WHERE j.t = j.threshold"
+)
+
 # The example statement the SQL query function answers: rows and mean score per tier.
 SQL_OVER_SCORED_SQL = _over_scored(
     "SELECT risk_tier, CAST(count(*) AS BIGINT) AS accounts, avg(risk_score) AS mean_score FROM scored GROUP BY risk_tier"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctguard.operators import cleaning, distributions, evaluation, kpis, reports, scoring
+from acctguard.operators import cleaning, distributions, evaluation, kpis, reports, scoring, thresholds
 from acctguard.plans.analyst_statements import ANALYST_STATEMENTS
 from acctguard.schema import SCORED_COLUMNS, SCORED_SCHEMA
 from acctguard.session import work_path
@@ -245,6 +245,10 @@ def rule_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.rule_precision(scored_rows(spark, tables_dir))
 
 
+def rule_threshold_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return thresholds.rule_threshold_search(scored_rows(spark, tables_dir))
+
+
 def rule_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.rule_ablation(scored_rows(spark, tables_dir))
 

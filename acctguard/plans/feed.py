@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctguard.operators import approximate, cleaning, clusters, learning, scoring, synthetic, updates
+from acctguard.operators import approximate, cleaning, clusters, history, learning, scoring, synthetic, updates
 from acctguard.plans.batch import clean_rows, scored_rows
 from acctguard.session import work_path
 from acctguard.sources import accounts
@@ -54,12 +54,36 @@ def tier_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.account_images(
+        scored_rows(spark, tables_dir), accounts.account_updates(spark, tables_dir), _fills(spark, tables_dir)
+    )
+
+
+def account_risk_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated stays of every account in a risk tier; returns the written table."""
+    path = out_dir or work_path(spark, "account_risk_history")
+    history.tier_stays(_images(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def account_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that turned High at the moment they appeared at a new address."""
+    return history.account_takeovers(_images(spark, tables_dir), accounts.raw_accounts(spark, tables_dir))
+
+
 def ip_account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.ip_account_clusters(
         accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir)
     )
 
 
+def cluster_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.cluster_growth_by_day(
+        accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir)
+    )
+
+
 def cluster_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.cluster_risk_summary(ip_account_clusters(spark, tables_dir), scored_rows(spark, tables_dir))
 

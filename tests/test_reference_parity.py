@@ -65,6 +65,7 @@ CASES = {
     "rule_ablation": (batch.rule_ablation, R.RULE_ABLATION_SQL, True),
     "signal_combinations": (batch.signal_combinations, R.SIGNAL_COMBINATIONS_SQL, False),
     "score_calibration": (batch.score_calibration, R.SCORE_CALIBRATION_SQL, True),
+    "rule_threshold_search": (batch.rule_threshold_search, R.RULE_THRESHOLD_SEARCH_SQL, False),
     "csv_round_trip": (batch.csv_round_trip, R.SCORED_ACCOUNTS_SQL, False),
 }
 
@@ -95,6 +96,8 @@ FEED_CASES = {
     "current_accounts_upsert": (feed.current_accounts_upsert, FR.CURRENT_ACCOUNTS_UPSERT_SQL, False),
     "tier_transitions": (feed.tier_transitions, FR.TIER_TRANSITIONS_SQL, False),
     "tier_counts_by_day": (feed.tier_counts_by_day, FR.TIER_COUNTS_BY_DAY_SQL, True),
+    "account_risk_history": (feed.account_risk_history, FR.ACCOUNT_RISK_HISTORY_SQL, False),
+    "account_takeovers": (feed.account_takeovers, FR.ACCOUNT_TAKEOVERS_SQL, False),
     "stream_dedupe_updates": (feed.stream_dedupe_updates, FR.STREAM_DEDUPE_UPDATES_SQL, False),
     "stream_score_updates": (feed.stream_score_updates, FR.STREAM_SCORE_UPDATES_SQL, False),
     "stream_tier_counts_hourly": (feed.stream_tier_counts_hourly, FR.STREAM_TIER_COUNTS_HOURLY_SQL, False),
