@@ -223,7 +223,7 @@ TIER_DISTRIBUTION_SQL = _over_scored(
 )
 
 _WEIGHTS_CTE = (
-    "weights AS (SELECT weight_set, lower(trim(signal)) AS signal, max(weight) AS weight "
+    "weights AS (SELECT weight_set, lower(trim(signal)) AS signal, sum(weight) AS weight "
     "FROM rule_weights GROUP BY weight_set, lower(trim(signal)))"
 )
 
@@ -250,22 +250,30 @@ def score_with_weight_set_sql(weight_set: str = "default") -> str:
 
 SCORE_WITH_WEIGHT_SET_SQL = score_with_weight_set_sql("default")
 
+_WIDE_WEIGHTS_CTE = (
+    "wide AS (SELECT weight_set, "
+    + _cols(f"coalesce(sum(CASE WHEN signal = '{f}' THEN weight END), 0) AS w_{f}" for f in FLAG_COLUMNS)
+    + " FROM weights GROUP BY weight_set)"
+)
+_WEIGHTED = (
+    f"CAST(({' + '.join(f'{f} * w_{f}' for f in FLAG_COLUMNS)}) AS BIGINT) AS raw_score, "
+    f"CAST(({' + '.join(f'w_{f}' for f in FLAG_COLUMNS)}) AS BIGINT) AS total"
+)
+
+SCORE_WITH_WEIGHT_SETS_SQL = (
+    f"WITH {SCORED_CHAIN}, {_WEIGHTS_CTE}, {_WIDE_WEIGHTS_CTE}, "
+    f"p AS (SELECT weight_set, {_cols(_CLEAN + FLAG_COLUMNS)}, {_WEIGHTED}, signals_triggered FROM scored CROSS JOIN wide), "
+    f"s AS (SELECT *, {sql_ratio('raw_score', 'total', 1, HALF_EVEN, 100)} AS risk_score FROM p) "
+    f"SELECT weight_set, {_cols(_CLEAN + FLAG_COLUMNS)}, raw_score, risk_score, signals_triggered, "
+    f"{sql_tier_of('risk_score')} AS risk_tier FROM s"
+)
+
 WEIGHT_SET_COMPARISON_SQL = (
-    f"WITH {SCORED_CHAIN}, {_WEIGHTS_CTE}, "
-    "sets AS (SELECT DISTINCT weight_set FROM weights WHERE signal IN ("
-    + _cols(f"'{f}'" for f in FLAG_COLUMNS)
-    + ")), wide AS (SELECT s.weight_set, "
-    + _cols(f"coalesce(max(CASE WHEN w.signal = '{f}' THEN w.weight END), 0) AS w_{f}" for f in FLAG_COLUMNS)
-    + " FROM sets s JOIN weights w USING (weight_set) GROUP BY s.weight_set), "
-    "p AS (SELECT wide.weight_set, scored.is_bot_label, CAST(("
-    + " + ".join(f"{f} * w_{f}" for f in FLAG_COLUMNS)
-    + ") AS BIGINT) AS raw_score, CAST(("
-    + " + ".join(f"w_{f}" for f in FLAG_COLUMNS)
-    + f") AS BIGINT) AS total FROM scored CROSS JOIN wide), "
+    f"WITH {SCORED_CHAIN}, {_WEIGHTS_CTE}, {_WIDE_WEIGHTS_CTE}, "
+    f"p AS (SELECT weight_set, is_bot_label, {_WEIGHTED} FROM scored CROSS JOIN wide), "
     f"t AS (SELECT weight_set, is_bot_label, {sql_tier_of(sql_ratio('raw_score', 'total', 1, HALF_EVEN, 100))} AS tier FROM p), "
     "tiers AS (SELECT * FROM (VALUES (0, 'Low'), (1, 'Medium'), (2, 'High')) v(ordinal, risk_tier)), "
-    "bots AS (SELECT weight_set, count_if(is_bot_label = 1) AS all_bots FROM t GROUP BY weight_set), "
-    "grid AS (SELECT b.weight_set, b.all_bots, tiers.ordinal, tiers.risk_tier FROM bots b CROSS JOIN tiers) "
+    "grid AS (SELECT weight_set, ordinal, risk_tier, (SELECT count_if(is_bot_label = 1) FROM scored) AS all_bots FROM wide CROSS JOIN tiers) "
     "SELECT g.weight_set, g.risk_tier, CAST(count(t.tier) AS BIGINT) AS accounts, "
     "CAST(count_if(t.is_bot_label = 1) AS BIGINT) AS labelled_bots, "
     + sql_ratio("count_if(t.is_bot_label = 1)", "max(g.all_bots)", 1, HALF_EVEN, 100)

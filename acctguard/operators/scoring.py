@@ -181,32 +181,24 @@ def tier_distribution(scored: DataFrame) -> DataFrame:
 # --- weight sets from the rule table ------------------------------------------------
 
 
-def weight_set_table(rule_weights: DataFrame) -> DataFrame:
-    """(weight_set, signal, weight) with signal names trimmed and lower-cased.
+def weight_sets(rule_weights: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+    """(weight_set, weights): every stored set with its weight per rule and their total.
 
-    Stored copies collapse; should two rows of a set name the same
-    signal after trimming, the larger weight is kept.
+    Signal names are compared without case and surrounding spaces.  Several
+    rows of a set for one signal add up, a signal without a row weighs 0, and
+    rows that name no rule are ignored.
     """
-    return (
-        rule_weights.select(
-            "weight_set", F.lower(F.trim(F.col("signal"))).alias("signal"), F.col("weight").cast("long")
-        )
-        .groupBy("weight_set", "signal")
-        .agg(F.max("weight").alias("weight"))
+    signal = F.lower(F.trim(F.col("signal")))
+    wide = rule_weights.groupBy("weight_set").agg(
+        *[F.coalesce(F.sum(F.when(signal == r.name, F.col("weight"))), F.lit(0)).cast("long").alias(r.name) for r in rules]
     )
+    total = _sum([F.col(r.name) for r in rules]).alias("total")
+    return wide.select("weight_set", F.struct(*[r.name for r in rules], total).alias("weights"))
 
 
-def weights_of_set(rule_weights: DataFrame, weight_set: str, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
-    """A struct column holding the set's weight per rule (0 if missing) and their total."""
-    table = weight_set_table(rule_weights).where(F.col("weight_set") == weight_set)
-    wide = table.agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("signal") == r.name, F.col("weight"))), F.lit(0)).alias(r.name)
-            for r in rules
-        ]
-    )
-    wide = wide.withColumn("total", _sum([F.col(r.name) for r in rules]))
-    return wide.select(F.struct(*[r.name for r in rules], "total").alias("w")).scalar()
+def _scored_by(rows: DataFrame, weights: Column, rules: tuple[Rule, ...]) -> DataFrame:
+    """Score and tier by a column of weights; a total of 0 gives neither."""
+    return risk_tiers(risk_scores(rows, rules, weights={r.name: weights[r.name] for r in rules}, total=weights["total"]))
 
 
 def score_with_weight_set(
@@ -215,13 +207,25 @@ def score_with_weight_set(
     """Score flagged rows with a named weight set from the rule table.
 
     A signal without a row in the set weighs 0; a set whose weights sum
-    to 0 gives a null score and a null tier.
+    to 0 gives a null score and a null tier, and so does an unknown set.
     """
-    w = weights_of_set(rule_weights, weight_set, rules)
-    weights = {r.name: w.getField(r.name) for r in rules}
-    return risk_tiers(risk_scores(flagged, rules, weights=weights, total=w.getField("total"))).select(
-        *SCORED_COLUMNS
-    )
+    chosen = weight_sets(rule_weights, rules).where(F.col("weight_set") == weight_set).select("weights").scalar()
+    return _scored_by(flagged.withColumn("_weights", chosen), F.col("_weights"), rules).select(*SCORED_COLUMNS)
+
+
+def score_with_weight_sets(
+    flagged: DataFrame, rule_weights: DataFrame, weight_set: str | None = None, rules: tuple[Rule, ...] = DEFAULT_RULES
+) -> DataFrame:
+    """Score every flagged row with each stored weight set, or with the one named: weight_set, then the scored columns.
+
+    The sets are a small table by nature; all of them reach the rows as one
+    value, so the rows are read once and never shuffled.
+    """
+    sets = weight_sets(rule_weights, rules)
+    if weight_set is not None:
+        sets = sets.where(F.col("weight_set") == weight_set)
+    applied = flagged.withColumn("_set", F.explode(sets.agg(F.collect_list(F.struct("weight_set", "weights"))).scalar()))
+    return _scored_by(applied, F.col("_set.weights"), rules).select("_set.weight_set", *SCORED_COLUMNS)
 
 
 def flag_patterns(scored: DataFrame, flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
@@ -243,36 +247,14 @@ def weight_set_comparison(
 ) -> DataFrame:
     """Tiers and labelled bots per weight set, three rows per set.
 
-    The rows are first reduced to their flag patterns (at most 256).
-    Each pattern, in long form (one row per signal, fired or not), is
-    equi-joined with the sets' weights on the signal name, so every
-    (set, pattern) pair gets its raw score and its set total in one
-    aggregation; a signal missing from a set simply finds no weight.
-    The work over the account rows is one aggregation, whatever the
-    number of sets; the broadcast side is the pattern table, at most
-    256 x 8 rows by construction.
+    The rows are first reduced to their flag patterns, at most 256, and each
+    set scores these.  The work over the account rows is one aggregation,
+    whatever the number of sets.
     """
-    flags = tuple(r.name for r in rules)
-    patterns = flag_patterns(scored, flags).withColumn("pattern_id", F.monotonically_increasing_id())
-    long_patterns = patterns.select(
-        "pattern_id",
-        "accounts",
-        "bots",
-        F.inline(F.array(*[F.struct(F.lit(f).alias("signal"), F.col(f).alias("flag")) for f in flags])),
-    )
-    weights = weight_set_table(rule_weights).where(F.col("signal").isin(*flags))
-    evaluated = (
-        F.broadcast(long_patterns).join(weights, "signal")
-        .groupBy("weight_set", "pattern_id")
-        .agg(
-            F.sum(F.col("flag") * F.col("weight")).alias("raw_score"),
-            F.sum("weight").alias("total"),
-            F.first("accounts").alias("accounts"),
-            F.first("bots").alias("bots"),
-        )
-        .withColumn("risk_score", score_from_flags(F.col("raw_score"), F.col("total")))
-        .withColumn("risk_tier", tier_of(F.col("risk_score")))
-    )
+    patterns = flag_patterns(scored, tuple(r.name for r in rules))
+    patterns = patterns.agg(F.collect_list(F.struct(*patterns.columns))).scalar()
+    pairs = weight_sets(rule_weights, rules).withColumn("_pattern", F.explode_outer(patterns))
+    evaluated = _scored_by(pairs.select("weight_set", "weights", "_pattern.*"), F.col("weights"), rules)
     per_set = evaluated.groupBy("weight_set").agg(
         *[F.sum(F.when(F.col("risk_tier") == t, F.col("accounts")).otherwise(0)).alias(f"{t}__accounts") for t in TIERS],
         *[F.sum(F.when(F.col("risk_tier") == t, F.col("bots")).otherwise(0)).alias(f"{t}__bots") for t in TIERS],
@@ -308,9 +290,9 @@ __all__ = [
     "risk_explanations",
     "rule_summary",
     "tier_distribution",
-    "weight_set_table",
-    "weights_of_set",
+    "weight_sets",
     "score_with_weight_set",
+    "score_with_weight_sets",
     "flag_patterns",
     "weight_set_comparison",
 ]

@@ -129,6 +129,11 @@ def score_with_default_weight_set(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def score_with_every_weight_set(spark: SparkSession, tables_dir: str, weight_set: str | None = None) -> DataFrame:
+    """The scored rows under each stored weight set, or under the one named."""
+    return scoring.score_with_weight_sets(flagged_rows(spark, tables_dir), accounts.rule_weights(spark, tables_dir), weight_set)
+
+
 def weight_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.weight_set_comparison(flagged_rows(spark, tables_dir), accounts.rule_weights(spark, tables_dir))
 

@@ -82,7 +82,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     Integer columns are read as doubles first and then cast, so a count
     written as ``2.0`` is kept instead of silently turning null.  Spaces
     around values are kept: an address with a trailing space is another
-    address.
+    address.  Quoted values may hold line breaks.  A record's end is therefore
+    known only from its file's beginning, and each file is read by one task:
+    large tables should come as many files, as ``write_csv_table`` writes them.
     """
     as_read = T.StructType(
         [
@@ -93,6 +95,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     df = (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
@@ -117,6 +121,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from acctguard.operators import kpis, reports, scoring
 from acctguard.plans import batch
+from acctguard.schema import RAW_SCHEMA
 from acctguard.sources import accounts
+from tests.rows import account, raw_frame
 
 
 def nodes(plan: str, name: str) -> int:
@@ -71,3 +73,11 @@ def test_score_filters_share_the_deduplication(spark, small_tables):
     df.collect()
     executed = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in executed
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", "\n", 'say "x"', '"', "back\\", '\\"', "a,b", " spaces ", "", None, "plain"]
+    rows = [account(user_id=f"U{i}", ip_address=x) for i, x in enumerate(texts)]
+    accounts.write_csv_table(raw_frame(spark, rows).repartition(3), str(tmp_path / "csv"))
+    found = accounts.read_csv_table(spark, str(tmp_path / "csv"), RAW_SCHEMA)
+    assert {r.user_id: r.ip_address for r in found.collect()} == {f"U{i}": x for i, x in enumerate(texts)}

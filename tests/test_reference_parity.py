@@ -34,6 +34,7 @@ CASES = {
     "score_accounts_job": (batch.score_accounts_job, R.SCORED_ACCOUNTS_SQL, False),
     "raw_to_review_queue": (batch.raw_to_review_queue, R.REVIEW_QUEUE_SQL, True),
     "score_with_weight_set": (batch.score_with_default_weight_set, R.SCORE_WITH_WEIGHT_SET_SQL, False),
+    "score_with_every_weight_set": (batch.score_with_every_weight_set, R.SCORE_WITH_WEIGHT_SETS_SQL, False),
     "weight_set_comparison": (batch.weight_set_comparison, R.WEIGHT_SET_COMPARISON_SQL, True),
     "kpi_overview": (batch.kpi_overview, R.KPI_OVERVIEW_SQL, False),
     "kpi_summary": (batch.kpi_summary, R.KPI_SUMMARY_SQL, True),

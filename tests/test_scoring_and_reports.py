@@ -204,3 +204,15 @@ def test_explanations_list_the_fired_rules(spark, small_tables):
     assert out["U0003"].explanation.startswith("extreme_posts (+25): posts/day > 100; new_high_activity (+20)")
     scored = batch.scored_rows(spark, small_tables)
     assert scoring.risk_explanations(scored).count() == scored.where(F.col("raw_score") > 0).count()
+
+
+def test_every_weight_set_is_compared_and_repeated_signals_add_up(spark):
+    # Made-up sets: one names no rule at all, one splits a rule's weight over two spellings.
+    weights = [("none", "no such rule", 5), ("split", "extreme_posts", 2), ("split", " Extreme_Posts ", 3), ("split", "community_reported", 5)]
+    table = spark.createDataFrame([(*w, None) for w in weights], "weight_set string, signal string, weight long, description string")
+    flagged = scoring.signal_flags(cleaning.clean_accounts(raw_frame(spark, [account(posts_per_day=200.0, is_bot_label=1)])))
+    found = {(r.weight_set, r.risk_tier): (r.accounts, r.labelled_bots) for r in scoring.weight_set_comparison(flagged, table).collect()}
+    assert found == {("none", t): (0, 0) for t in ("Low", "Medium", "High")} | {("split", "Low"): (0, 0), ("split", "Medium"): (1, 1), ("split", "High"): (0, 0)}
+    scores = {r.weight_set: (r.raw_score, r.risk_score) for r in scoring.score_with_weight_sets(flagged, table).collect()}
+    assert scores == {"none": (0, None), "split": (5, 50.0)}
+    assert len(scoring.weight_set_comparison(flagged.limit(0), table).collect()) == 6
