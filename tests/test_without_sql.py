@@ -174,6 +174,15 @@ def test_classifier_beats_the_rules_on_held_out_rows(spark, medium_tables):
     assert probs[2] == batch.clean_rows(spark, medium_tables).count()
 
 
+def test_classifier_does_not_depend_on_row_order(spark, small_tables):
+    rows = feed.labelled_scored_rows(spark, small_tables).checkpoint()
+    scores = [
+        learning.bot_classifier(x, max_iter=5).scores.orderBy("user_id", "bot_probability").collect()
+        for x in (rows, rows.orderBy(F.rand(3)).repartition(5))
+    ]
+    assert scores[0] == scores[1]
+
+
 def test_learned_weights_cover_the_rules(spark, small_tables):
     rows = feed.learned_rule_weights(spark, small_tables).collect()
     assert [r.signal for r in rows] == [r.name for r in DEFAULT_RULES]
