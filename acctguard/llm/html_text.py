@@ -3,12 +3,14 @@
 Every paragraph earns points for its length and its commas and passes them
 to its parent and, halved, to the element above.  An element's points are
 discounted by the share of its text that lies in links.  The best container
-is kept together with what stands beside it: headings, and text and
-elements with few links or a good score.  The text blocks are joined in
-page order.
+is kept together with what stands beside it, if that has few links and reads
+like text, or scores well.  Farther out, only headings of the first rank and
+long sentences are taken for parts of the article.  The text blocks are joined
+in page order.
 
 Elements named like menus or comments are left out, unless the page's text
-itself lies in them.
+itself lies in them.  Names that articles use as well, such as "search", count
+only where no long sentence stands.
 """
 
 from __future__ import annotations
@@ -31,32 +33,59 @@ LEFT_OUT = frozenset(
     "head script style noscript template iframe object svg canvas nav footer aside form button select option textarea "
     "dialog menu audio video title".split()
 )
-#: Class, id or role of menus, notices, adverts, reader comments and the like.
-UNLIKELY = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav\w*|newsletter|notices?|outbrain|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|taboola|toolbar|widget)(?:$|[-_\s])",
-    re.I,
+#: Beginnings of words in the class, id or role of menus, notices, adverts, reader comments and the like.
+BOILERPLATE = (
+    "ad$ ads$ advert breadcrumb comment consent cookie copyright discussion$ disqus footer gdpr menu modal$ nav$ navbar navigation "
+    "newsletter notice outbrain pagination popup promo$ promotion replies$ responses$ share$ sharing sidebar sponsor subscribe taboola teaser"
 )
+#: The same for words that the parts of an article may be named after as well.
+DOUBTFUL = "banner complementary$ contentinfo$ header masthead related search social toolbar widget"
+#: Words of names that make a header the article's own.
+OWN_PARTS = frozenset("article content entry post story".split())
+#: Characters of a sentence that no menu or label has.
+LONG_SENTENCE = 60
 #: A new element of these kinds ends an open one of the same row.
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text is meant to be read on, however short.
+PROSE = HEADINGS | {"p", "pre", "blockquote"}
 SIBLING_SHARE = 0.2
+#: Another article beside the best one is part of it only if it scores about as well.
+ARTICLE_SHARE = 0.5
 #: Text with a smaller share in links belongs to the article it stands beside.
 FEW_LINKS = 0.25
 
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE_END = re.compile(r"[.!?:;\u2026\u3002\uff01\uff1f][\"'\u201d\u2019\u00bb)\]]*$")
+
+
+def _any_word(words: str) -> re.Pattern:
+    return re.compile(r"\b(?:" + "|".join(w.replace("$", r"\b") for w in words.split()) + ")")
+
+
+_BOILERPLATE, _DOUBTFUL = _any_word(BOILERPLATE), _any_word(DOUBTFUL)
+
+
+def _is_sentence(text: str, linked: int, least: int = 0) -> bool:
+    return len(text) >= least and linked < FEW_LINKS * len(text) and bool(_SENTENCE_END.search(text))
+
 
 class Element:
     """An element with its points, its text length and the part of it in links.
 
-    ``out``: its text is never read; ``unlikely``: its name speaks against it.
+    ``out``: its text is never read; ``unlikely``: its name speaks against
+    it; ``doubtful``: so it does if no long sentence is inside.  ``prose``
+    counts the text that reads like text.
     """
 
-    __slots__ = ("tag", "parent", "out", "unlikely", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "out", "unlikely", "doubtful", "points", "size", "linked", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, out: bool, unlikely: bool = False):
-        self.tag, self.parent, self.out, self.unlikely = tag, parent, out, unlikely
-        self.points, self.size, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, out: bool, name: str = ""):
+        self.tag, self.parent, self.out = tag, parent, out
+        words = " ".join(_NAME_WORD.findall(name)).lower() if name else ""
+        self.unlikely = bool(_BOILERPLATE.search(words))
+        self.doubtful = not self.unlikely and bool(_DOUBTFUL.search(words)) and OWN_PARTS.isdisjoint(words.split())
+        self.points, self.size, self.linked, self.prose = 0.0, 0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
@@ -103,9 +132,8 @@ class PageReader(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         page_header = tag == "header" and not self._inside("article", "main")
         out = self.at.out or tag in LEFT_OUT or page_header
-        unlikely = tag not in ("html", "body", "article", "main") and bool(named) and bool(UNLIKELY.search(named))
         self.links += tag == "a"
-        self.at = Element(tag, self.at, out, unlikely)
+        self.at = Element(tag, self.at, out, "" if tag in ("html", "body", "article", "main") else named)
         if tag in ("article", "main") and not out:
             self.articles.append(self.at)
 
@@ -164,13 +192,17 @@ def _likely_blocks(page: PageReader) -> list[tuple[Element, str, int]]:
     don't push out the article they are on.  What lies inside it is then
     judged by itself.
     """
+    for holder, text, linked in page.blocks:
+        if _is_sentence(text, linked, LONG_SENTENCE):
+            for x in holder.line():
+                x.doubtful = False
     total = sum(_points(text) for _, text, _ in page.blocks)
     spared: set[Element] = set()
 
     def outermost(x: Element) -> Element | None:
         found = None
         for y in x.line():
-            if y.unlikely and y not in spared:
+            if (y.unlikely or y.doubtful) and y not in spared:
                 found = y
         return found
 
@@ -203,9 +235,11 @@ def main_text(html: str | None) -> str:
     blocks = _likely_blocks(page)
     containers: dict[Element, None] = {}
     for holder, text, linked in blocks:
+        prose = holder.tag in PROSE or _is_sentence(text, linked)
         for x in holder.line():
             x.size += len(text)
             x.linked += linked
+            x.prose += prose * len(text)
         points = _points(text)
         # text right inside a container counts for that container itself
         near = holder.parent if holder.tag in HEADINGS | {"p", "pre", "blockquote", "li", "td", "dd"} and holder.parent else holder
@@ -218,21 +252,28 @@ def main_text(html: str | None) -> str:
         return ""
     articles = [x for x in containers if x.tag in ("article", "main")]
     best = max(articles or containers, key=Element.score)
-    enough = SIBLING_SHARE * best.score()
+    enough = best.score()
+    outside = set(best.line()) - {best}
+    titled = any(holder.tag == "h1" and best in holder.line() for holder, _, _ in blocks)
 
     def is_kept(holder: Element, text: str, linked: int) -> bool:
         beside = None
         for x in holder.line():
             if x is best:
                 return True
-            if x is best.parent:
-                # text right in the parent stands beside the best container by itself
-                return linked < FEW_LINKS * len(text) if beside is None else belongs(beside)
+            if x in outside:
+                break
             beside = x
-        return False
+        if beside and beside.tag == "article" and best.tag in ("article", "main"):
+            return beside.score() >= ARTICLE_SHARE * enough
+        if x is best.parent:
+            # text right in the parent stands beside the best container by itself
+            return _is_sentence(text, linked) if beside is None else belongs(beside)
+        return (holder.tag == "h1" and not titled) or _is_sentence(text, linked, LONG_SENTENCE)
 
     def belongs(x: Element) -> bool:
-        return not x.unlikely and (x.tag in HEADINGS or x.linked < FEW_LINKS * x.size or (x in containers and x.score() >= enough))
+        reads_on = x.linked < FEW_LINKS * x.size and 2 * x.prose >= x.size
+        return x.tag in HEADINGS or reads_on or (x in containers and x.score() >= SIBLING_SHARE * enough)
 
     return "\n".join(block[1] for block in blocks if is_kept(*block))
 

@@ -171,6 +171,37 @@ def test_a_wrapper_named_after_its_sidebar_keeps_the_text(tag):
     assert main_text(page) == f"{LONG}\n{LONG}"
 
 
+FOUR = "".join(f"<p>{LONG} {n}.</p>" for n in "abcd")
+LIST = "<ul class='{}'><li><p>" + LONG + "</p><li><p>I liked it, thanks.</p></ul>"
+
+
+@pytest.mark.parametrize("part", [
+    "<div class='site-header'>The Daily Page</div>", "<div class='copyright'><p>All of it is ours.</p></div>", "<div id='pageFooter'>Written by us.</div>",
+    "<ul><li>Home</li><li>About</li></ul>", f"<div class='gdpr'><p>{LONG}</p></div>", LIST.format("commentlist"),
+    f"<article><h2>Another story</h2><p>{LONG}</p></article>",
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_boilerplate_beside_the_article_stays_out(part, tag):
+    if part.startswith("<article") and tag == "div":
+        pytest.skip("a lone article element is the page's article")
+    expected = "\n".join(f"{LONG} {n}." for n in "abcd")
+    assert main_text(f"<body>{part}<{tag}>{FOUR}</{tag}></body>") == expected
+    assert main_text(f"<body><{tag}>{FOUR}</{tag}>{part}</body>") == expected
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_parts_inside_the_article_are_judged_by_more_than_their_names(tag):
+    comments = LIST.format("commentlist")
+    own = f"<section id='social-history'><p>{LONG} x.</p></section><div class='job-search'><p>{LONG} y.</p></div>"
+    text = main_text(f"<body><{tag}>{FOUR}{own}{comments}<div class='social'>Tell your friends</div></{tag}></body>")
+    assert text.split("\n") == [f"{LONG} {n}." for n in "abcdxy"]
+
+
+def test_a_long_paragraph_farther_out_stays():
+    page = f"<body><h1>Title</h1><p>{LONG} First.</p><div><div>{FOUR}</div></div><div>Imprint</div></body>"
+    assert main_text(page).split("\n") == ["Title", f"{LONG} First.", *[f"{LONG} {n}." for n in "abcd"]]
+
+
 def test_comments_in_articles_of_their_own_stay_out():
     page = f"<article><p>{LONG}</p></article><div id='comments'><article><p>{LONG} No.</p><p>{LONG}</p></article></div>"
     assert main_text(page) == LONG
