@@ -7,12 +7,15 @@ most bits and so fall together in at least one table with high
 probability; those that do are compared with their original numbers.  A
 bucket of many vectors is cut into pairs of chunks, so no task grows with
 it.  A pair that falls together in several tables counts in the first.
+
+Equal vectors are compared as one, which counts for as many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctguard.llm.components import components
+from acctguard.llm.nearest_vectors import usable_vectors
 from acctguard.llm.tables import stored, unpack
 
 CHUNK = 1000
@@ -116,12 +120,11 @@ def plan_codes(sample: np.ndarray, rows: int, cosine: float, recall: float) -> C
     return Codes(centre, np.hstack([axes] + [learn_rotation(sample - centre, rng) for _ in range(turns - 1)]), bits, tables)
 
 
-def _numbers(column: pa.Array | pa.ChunkedArray, size: int | None) -> tuple[np.ndarray, np.ndarray]:
+def _numbers(column: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The usable vectors scaled to length one, and their row numbers."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     values = column.flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
-    size = size or (int(np.bincount(lengths).argmax()) if lengths.any() else 1)
     rows = np.flatnonzero(lengths == size)
     start = np.cumsum(lengths) - lengths
     found = values[start[rows][:, None] + np.arange(size)] if len(rows) else np.zeros((0, size))
@@ -133,10 +136,12 @@ def _numbers(column: pa.Array | pa.ChunkedArray, size: int | None) -> tuple[np.n
     return found[good], rows[good]
 
 
-def _compare(unit: np.ndarray, ids: np.ndarray, keys: np.ndarray, table: int, own: np.ndarray, crossing: bool, cosine: float) -> tuple:
+def _compare(
+    unit: np.ndarray, ids: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int, own: np.ndarray, crossing: bool, cosine: float
+) -> tuple:
     """(id, links, smallest id it is joined to here) of the vectors with a link that no earlier table shows.
 
-    ``crossing``: only pairs of vectors from different chunks count.
+    A partner counts as often as it has ``copies``.  ``crossing``: only pairs of vectors from different chunks count.
     """
     a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
     if crossing:
@@ -155,7 +160,9 @@ def _compare(unit: np.ndarray, ids: np.ndarray, keys: np.ndarray, table: int, ow
         if (least == root).all():
             break
         root = least
-    links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, a, copies[b])
+    np.add.at(links, b, copies[a])
     linked = links > 0
     return ids[linked], links[linked], ids[root[linked]]
 
@@ -168,21 +175,44 @@ def link_vectors(
 
     Vectors link at a cosine of ``cosine`` or more, in double precision.
     ``recall`` is the chance to find a pair right at this threshold; closer
-    pairs are found more surely.  The rotations are learned from at most
-    ``most_sampled`` vectors, those of the smallest hashed ids; all vectors
-    are indexed.  Null or zero vectors, those that hold null or non-finite
-    numbers, those of another length than most, and rows with a null id
-    link with nothing.
+    pairs are found more surely, equal vectors always.  The rotations are
+    learned from at most ``most_sampled`` vectors, those of the smallest hashed
+    ids; all vectors are indexed.  Vectors of different lengths don't link.
+    Null or zero vectors, those that hold null or non-finite numbers, and rows
+    with a null id link with nothing.  Of rows that repeat an id, the greatest
+    vector counts for all.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    usable = rows.where("vec_id IS NOT NULL AND vector IS NOT NULL")
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_sampled).select("vector").toArrow()["vector"]
-    unit, _ = _numbers(sample, None)
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not len(unit):
-        return alone
-    size = unit.shape[1]
-    codes = vectors.sparkSession.sparkContext.broadcast(plan_codes(unit, usable.count(), cosine, recall))
+    rows = usable_vectors(vectors, key, vector).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    rows = stored(rows, "vectors")
+    classes = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector-classes")
+    sizes = [r[0] for r in classes.select(F.size("vector")).distinct().collect()]
+    nothing = vectors.sparkSession.createDataFrame([], LINKS)
+    found = reduce(DataFrame.unionByName, [_links(classes.where(F.size("vector") == n), n, cosine, recall, most_sampled) for n in sorted(sizes)], nothing)
+    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links")).join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
+    linked = stored(
+        classes.join(counts, "vec_id", "left").select(
+            "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")
+        ).where("n_links > 0"),
+        "linked-vectors",
+    )
+    # both sides are stored, so that Spark can split the rows of a vector with very many copies
+    members = rows.join(linked, "vector").select("vec_id", "n_links", "component_id")
+    component = F.coalesce("component_id", "vec_id")
+    return vectors.select(F.col(key).cast("long").alias("vec_id")).join(members, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
+    )
+
+
+LINKS = "vec_id long, links long, root long"
+
+
+def _links(classes: DataFrame, size: int, cosine: float, recall: float, most_sampled: int) -> DataFrame:
+    """(vec_id, links, root): links between different vectors of ``size`` numbers, by the table that shows them first."""
+    sample = classes.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_sampled).select("vector").toArrow()["vector"]
+    unit, _ = _numbers(sample, size)
+    codes = classes.sparkSession.sparkContext.broadcast(plan_codes(unit, classes.count(), cosine, recall))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,13 +220,14 @@ def link_vectors(
             keys = codes.value.keys(unit)
             yield pa.record_batch({
                 "vec_id": batch["vec_id"].take(pa.array(at)),
-                "unit": pa.array([x.tobytes() for x in unit], pa.binary()),
+                "vector": batch["vector"].take(pa.array(at)),
+                "copies": batch["copies"].take(pa.array(at)),
                 "code": pa.array([k.tobytes() for k in keys], pa.binary()),
                 "keys": pa.array(list(keys), pa.list_(pa.int32())),
             })
 
-    coded = usable.mapInArrow(encode, "vec_id long, unit binary, code binary, keys array<int>")
-    coded = stored(coded.dropDuplicates(["vec_id"]), "codes")
+    kind = classes.schema["vector"].dataType.simpleString()
+    coded = stored(classes.mapInArrow(encode, f"vec_id long, vector {kind}, copies long, code binary, keys array<int>"), "codes")
     held = coded.select("vec_id", F.posexplode("keys").alias("table", "bucket"))
     sizes = stored(held.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
@@ -212,27 +243,21 @@ def link_vectors(
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("place", "ascending"), ("vec_id", "ascending")])
         place, ids = table["place"].to_numpy(), table["vec_id"].to_numpy()
-        unit = np.concatenate(unpack(table["unit"], np.float64)).reshape(-1, size)
+        copies = table["copies"].to_numpy()
+        unit, _ = _numbers(table["vector"], size)
         keys = np.concatenate(unpack(table["code"], np.int32)).reshape(len(ids), -1)
         number, own, crossing = (table[n].to_numpy() for n in ("table", "own", "crossing"))
         edges = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1, [len(place)]]).tolist()
         found = [
-            _compare(unit[a:b], ids[a:b], keys[a:b], int(number[a]), own[a:b], bool(crossing[a]), cosine)
+            _compare(unit[a:b], ids[a:b], copies[a:b], keys[a:b], int(number[a]), own[a:b], bool(crossing[a]), cosine)
             for a, b in zip(edges, edges[1:]) if b - a > 1
         ]
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("vec_id", "links", "root"), map(pa.array, columns))))
 
-    found = stored(
-        places.join(coded.select("vec_id", "unit", "code"), "vec_id")
+    return stored(
+        places.join(coded.select("vec_id", "vector", "copies", "code"), "vec_id")
         .withColumn("task", F.pmod("place", F.lit(tasks)))
-        .groupBy("task").applyInArrow(compare, "vec_id long, links long, root long"),
-        "vector_links",
-    )
-    groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links")).join(groups.withColumnRenamed("node", "vec_id"), "vec_id")
-    component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id").join(stored(counts, "linked_vectors"), "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
+        .groupBy("task").applyInArrow(compare, LINKS),
+        "vector-links",
     )

@@ -102,15 +102,25 @@ def test_best_fit_uses_the_tightest_window():
 def test_links_between_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((60, 16))
-    rows = [(i, (base[i % 60] + 0.05 * rng.standard_normal(16)).tolist()) for i in range(200)]
-    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0])]
-    found = {r.vec_id: r for r in similar_vectors.link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
-    unit = np.array([v for _, v in rows])
-    unit /= np.linalg.norm(unit, axis=1)[:, None]
-    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
-    assert sum(found[i].n_links for i in range(200)) >= 0.9 * links.sum()
-    assert all(found[i].n_links <= links[i] for i in range(200))
-    assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
+    rows = [(i, (base[i % 60] + 0.01 * rng.standard_normal(16)).tolist()) for i in range(200)]
+    rows += [(300 + i, rows[3][1]) for i in range(50)]  # copies
+    short = [(400, [1.0, 2.0]), (401, [1.01, 2.0]), (402, [2.0, -1.0]), (403, [5.0])]
+    odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (904, [])]
+    table = spark.createDataFrame([(*r, "clash") for r in rows + short + odd], "vec_id long, embedding array<double>, copies string")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors.link_vectors(table).collect()}
+    links, group = {i: 0 for i in found}, {i: i for i in found}
+    pairs = []
+    for same in (rows, short):
+        unit = {i: np.array(v) / np.linalg.norm(v) for i, v in same}
+        pairs += [(i, j) for i, j in itertools.combinations(unit, 2) if len(unit[i]) == len(unit[j]) and unit[i] @ unit[j] >= 0.9]
+    for i, j in pairs:
+        links[i] += 1
+        links[j] += 1
+    for _ in range(3):
+        for i, j in pairs:
+            group[i] = group[j] = min(group[i], group[j])
+    assert found == {i: (links[i], group[i], group[i] == i) for i in links}
+    assert similar_vectors.link_vectors(table.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("unrelated", [0.0, 0.5, 0.7])
