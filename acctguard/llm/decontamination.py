@@ -2,7 +2,7 @@
 
 An item may stand in a document in several pieces and another order.
 Documents and items that share seeds, short runs of words, are brought
-together; each such pair is tiled: the longest stretches that both have,
+together (an item shorter than a seed is one by itself); each such pair is tiled: the longest stretches that both have,
 found by Karp-Rabin hashes of falling length, are marked without overlap.
 The share of the item's words under tiles decides.
 
@@ -13,7 +13,7 @@ documents are scanned; the rest meet the items in ordinary joins.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +36,30 @@ def _probes(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds & low).astype(np.int64), ((seeds >> np.uint64(BITMAP_BITS)) & low).astype(np.int64)
 
 
-def _seeds_of(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Each text's word hashes and its distinct seeds; lower case, ASCII punctuation left out."""
+def _seeds_of(texts: pa.Array, sizes: Sequence[int] | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each text's word hashes and its distinct seeds; lower case, ASCII punctuation left out.
+
+    Seeds are all runs of ``sizes`` words; without ``sizes``, a text's own
+    size is taken if it is shorter than ``SEED_WORDS``.
+    """
     words = find_words(texts, lower=True, plain=True)
     hashes = hash_words(words)
-    runs = hash_runs(hashes, SEED_WORDS)
-    borders = list(zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()))
-    return [hashes[a:b] for a, b in borders], [np.unique(runs[a : max(a, b - SEED_WORDS + 1)]) for a, b in borders]
+    runs = {n: hash_runs(hashes, n) for n in sizes or range(1, SEED_WORDS + 1)}
+    found, seeds = [], []
+    for a, b in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
+        own = sizes or ([min(b - a, SEED_WORDS)] if b > a else [])
+        found.append(hashes[a:b])
+        seeds.append(np.unique(np.concatenate([runs[n][a : max(a, b - n + 1)] for n in own] or [hashes[:0]])))
+    return found, seeds
 
 
-def _with_seeds(table: DataFrame, key: str, text: str, bitmap: np.ndarray | None) -> DataFrame:
+def _with_seeds(table: DataFrame, key: str, text: str, bitmap: np.ndarray | None = None, sizes: Sequence[int] | None = None) -> DataFrame:
     """(key, words, seeds) of the rows that have a seed; with a bitmap, one that may be in it."""
     shared = None if bitmap is None else table.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            words, seeds = _seeds_of(batch[text])
+            words, seeds = _seeds_of(batch[text], sizes)
             if shared is not None:
                 every, size = joined(seeds, np.uint64), np.array([len(s) for s in seeds])
                 a, b = _probes(every)
@@ -139,12 +147,13 @@ def find_benchmark_items(
 ) -> DataFrame:
     """(doc_id, item_id, item_words, tiled_words, coverage) for each document and item (item_id, text) that share a seed.
 
-    Null ids and texts take no part, nor do items of fewer than
-    ``SEED_WORDS`` words.  An item given twice is compared once if its
-    rows are equal.
+    Null ids and texts take no part, nor do items without words.  An item
+    given twice is compared once if its rows are equal.
     """
-    items = stored(_with_seeds(benchmark.dropDuplicates(["item_id", "text"]), "item_id", "text", None), "items")
-    near = stored(_with_seeds(docs, key, text, _bitmap(items)).withColumnRenamed(key, "doc_id"), "near_items")
+    items = stored(_with_seeds(benchmark.dropDuplicates(["item_id", "text"]), "item_id", "text"), "items")
+    size = F.least(F.octet_length("words") / 8, F.lit(SEED_WORDS)).cast("int")
+    sizes = sorted(r[0] for r in items.select(size).distinct().collect())
+    near = stored(_with_seeds(docs, key, text, _bitmap(items), sizes or [SEED_WORDS]).withColumnRenamed(key, "doc_id"), "near_items")
     of_items = items.select("item_id", F.explode("seeds").alias("seed"))
     pairs = near.select("doc_id", F.explode("seeds").alias("seed")).join(of_items, "seed").select("doc_id", "item_id").distinct()
     both = (
@@ -158,7 +167,7 @@ def find_benchmark_items(
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "item_id": batch["item_id"],
                 "item_words": pa.array([len(x) for x in parts], pa.int64()),
-                "tiled_words": pa.array([tiled_words(t, x) for t, x in zip(texts, parts)], pa.int64()),
+                "tiled_words": pa.array([tiled_words(t, x, min(SEED_WORDS, len(x))) for t, x in zip(texts, parts)], pa.int64()),
             })
 
     tiled = both.select("doc_id", "item_id", "words", "item").mapInArrow(

@@ -48,8 +48,9 @@ def failing_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         texts.select("row", "doc_id", "part", F.sha2("text", 256).alias("text_hash"), F.array_compact(F.array(*failed)).alias("filters")),
         "judged-texts",
     )
-    # a text that very many rows share is one row here; Spark splits its rows in the join
+    # both sides of the join are stored, so that Spark can split the rows of a text that very many share
     firsts = judged.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = stored(firsts, "repeated-texts")
     copies = judged.join(firsts, "text_hash").where("doc_id > first OR (doc_id IS NULL AND first IS NOT NULL)")
     failing = judged.select(F.explode("filters").alias("filter"), "row", "doc_id", "part").unionByName(
         copies.select(F.lit(COPIES).alias("filter"), "row", "doc_id", "part")

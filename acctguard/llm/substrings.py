@@ -1,12 +1,13 @@
 """Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
 
 The corpus is its own reference: documents lie in blocks, and every block
-is indexed by its seeds, the runs of ``seed_words`` neighbouring words.
-A document is parsed greedily from left to right into factors, each a
-stretch copied from one earlier document; the parse takes up again where
-a factor ends, and the seeds that straddle the border are looked up in
-their own right, so no repeat is missed there.  A factor is at least one
-seed long.  All words under factors are duplicate text.
+is indexed by its seeds, the runs of ``seed_words`` neighbouring words.  A
+seed's source is the place in the earliest document that has it.  A document
+is parsed greedily from left to right into factors: a factor begins with the
+next seed that has an earlier source and is extended for as long as the seeds
+after it have theirs right behind.  The parse takes up again with the seed
+after the factor's last one, which straddles the border, so no repeat is
+missed there.  All words under factors are duplicate text.
 
 Looking every seed up costs a shuffle of the whole corpus, so it happens
 in two steps.  Each seed has an anchor, the smallest hash among the short
@@ -17,6 +18,8 @@ another block are then looked up in full.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,12 +66,14 @@ def _seeds(texts: pa.ChunkedArray, size: int) -> tuple[Words, np.ndarray, np.nda
     return words, seeds[first], anchors[first], row[first], first
 
 
-def _earliest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct sorted keys, each one's smallest id, and the place of every key among them."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    least = np.full(len(distinct), NO_ID)
-    np.minimum.at(least, place, ids)
-    return distinct, least, place
+def _earliest(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sorted keys, each one's first place (id, word), and the number of every key among them."""
+    distinct, number = np.unique(keys, return_inverse=True)
+    least = np.full((len(distinct), 2), NO_ID)
+    np.minimum.at(least[:, 0], number, places[:, 0])
+    same = places[:, 0] == least[number, 0]
+    np.minimum.at(least[:, 1], number[same], places[same, 1])
+    return distinct, least, number
 
 
 def _member(keys: np.ndarray, sorted_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,20 +101,36 @@ def _kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
-def _factors(source: np.ndarray, row: np.ndarray, first: np.ndarray, words: Words, size: int) -> pa.Array:
-    """The greedy parse: runs of neighbouring copied seeds that have one source, as (start, length, source_id)."""
-    start = np.ones(len(first), bool)
-    start[1:] = (first[1:] != first[:-1] + 1) | (source[1:] != source[:-1]) | (row[1:] != row[:-1])
-    begin = np.flatnonzero(start)
-    length = np.diff(np.append(begin, len(first))) + size - 1
-    of = row[begin]
-    offsets = np.searchsorted(of, np.arange(len(words.counts) + 1)).astype(np.int32)
-    fields = {
-        "start": pa.array(first[begin] - words.offsets[of], pa.int64()),
-        "length": pa.array(length, pa.int64()),
-        "source_id": pa.array(source[begin], pa.int64()),
-    }
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+@dataclass
+class Factors:
+    """Copied stretches: text number, first word in all texts, number of words, and the source's id."""
+
+    row: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
+    source: np.ndarray
+
+    @classmethod
+    def parse(cls, source: np.ndarray, row: np.ndarray, first: np.ndarray, size: int) -> Factors:
+        """The greedy parse of copied seeds, given the place (id, word) where each was copied from."""
+        follows = (first[1:] == first[:-1] + 1) & (row[1:] == row[:-1])
+        follows &= (source[1:, 0] == source[:-1, 0]) & (source[1:, 1] == source[:-1, 1] + 1)
+        begin = np.flatnonzero(np.concatenate([[True], ~follows])[: len(first)])
+        return cls(row[begin], first[begin], np.diff(np.append(begin, len(first))) + size - 1, source[begin, 0])
+
+    def covered(self, words: int) -> np.ndarray:
+        """Which of all words lie under a factor."""
+        step = np.zeros(words + 1, np.int64)
+        np.add.at(step, self.first, 1)
+        np.add.at(step, self.first + self.length, -1)
+        return np.cumsum(step)[:-1] > 0
+
+    def column(self, words: Words) -> pa.Array:
+        """Each text's factors as (start, length, source_id)."""
+        offsets = np.searchsorted(self.row, np.arange(len(words.counts) + 1)).astype(np.int32)
+        fields = {"start": self.first - words.offsets[self.row], "length": self.length, "source_id": self.source}
+        arrays = [pa.array(x, pa.int64()) for x in fields.values()]
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(arrays, list(fields)))
 
 
 def remove_repeated_passages(
@@ -119,8 +140,8 @@ def remove_repeated_passages(
 
     A word goes if a run of ``seed_words`` words around it also starts in
     a document with a smaller ``key``.  The kept words, unchanged, are
-    joined by one space; factors list the copied stretches with the
-    earliest document that has them.  Null and empty texts have no words
+    joined by one space; factors list the copied stretches, under which all
+    removed words lie, with the earliest document that has them.  Null and empty texts have no words
     and an empty kept_text.  A null key counts as the largest, and rows
     with equal keys never count as each other's source.  All columns of
     ``docs`` stay, except that the four results replace any of the same
@@ -135,6 +156,9 @@ def remove_repeated_passages(
     def ids_of(table: pa.Table) -> np.ndarray:
         return table[key].cast(pa.int64()).fill_null(NO_ID).to_numpy()
 
+    def places_of(table: pa.Table, words: Words, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.column_stack([ids_of(table)[row], first - words.offsets[row]])
+
     def ask_anchors(table: pa.Table) -> pa.Table:
         anchors = _seeds(table[text], seed_words)[2]
         return packets(table["_block"][0].as_py(), np.unique(anchors), None, blocks)
@@ -148,45 +172,46 @@ def remove_repeated_passages(
     def ask_seeds(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return packets(0, np.zeros(0, np.uint64), None, blocks)
-        _, seeds, anchors, row, _ = _seeds(table[text], seed_words)
+        words, seeds, anchors, row, first = _seeds(table[text], seed_words)
         asked, _ = _member(anchors, np.sort(joined(unpack(answers["keys"], np.uint64), np.uint64)))
-        distinct, least, _ = _earliest(seeds[asked], ids_of(table)[row[asked]])
+        distinct, least, _ = _earliest(seeds[asked], places_of(table, words, row, first)[asked])
         return packets(table["_block"][0].as_py(), distinct, least, blocks)
 
     def answer_seeds(table: pa.Table) -> pa.Table:
-        asked, ids = unpack(table["keys"], np.uint64), unpack(table["vals"], np.int64)
-        distinct, least, place = _earliest(joined(asked, np.uint64), joined(ids, np.int64))
-        first = least[place]
+        asked, places = unpack(table["keys"], np.uint64), unpack(table["vals"], np.int64)
+        places = [x.reshape(-1, 2) for x in places]
+        _, least, number = _earliest(joined(asked, np.uint64), np.concatenate(places))
+        first = least[number]
         keys, vals, at = [], [], 0
-        for k, own in zip(asked, ids):
+        for k, own in zip(asked, places):
             other = first[at : at + len(k)]
             at += len(k)
-            earlier = other < own
+            earlier = other[:, 0] < own[:, 0]
             keys.append(k[earlier].tobytes())
             vals.append(other[earlier].tobytes())
         return pa.table({"_block": table["_block"], "keys": pa.array(keys, pa.binary()), "vals": pa.array(vals, pa.binary())})
 
     def parse(table: pa.Table, answers: pa.Table) -> pa.Table:
         words, seeds, _, row, first = _seeds(table[text], seed_words)
-        ids = ids_of(table)
-        _, least, place = _earliest(seeds, ids[row])
-        source = least[place]
-        keys, vals = joined(unpack(answers["keys"], np.uint64), np.uint64), joined(unpack(answers["vals"], np.int64), np.int64)
+        own = places_of(table, words, row, first)
+        _, least, number = _earliest(seeds, own)
+        source = least[number]
+        keys = joined(unpack(answers["keys"], np.uint64), np.uint64)
+        vals = joined(unpack(answers["vals"], np.int64), np.int64).reshape(-1, 2)
         order = np.argsort(keys)
         found, at = _member(seeds, keys[order])
-        source[found] = np.minimum(source[found], vals[order][at[found]])
-        copied = source < ids[row]
-        step = np.zeros(len(words.start) + 1, np.int64)
-        np.add.at(step, first[copied], 1)
-        np.add.at(step, first[copied] + seed_words, -1)
-        keep = np.cumsum(step)[:-1] == 0
+        # what other blocks answer is earlier than all that this one has
+        source[found] = vals[order][at[found]]
+        copied = source[:, 0] < own[:, 0]
+        factors = Factors.parse(source[copied], row[copied], first[copied], seed_words)
+        keep = ~factors.covered(len(words.start))
         removed = np.concatenate([[0], np.cumsum(~keep)])[words.offsets]
         out = {name: table[name] for name in kept_arrow_names}
         out |= {
             "n_words": pa.array(words.counts, pa.int64()),
             "n_removed": pa.array(np.diff(removed), pa.int64()),
             "kept_text": _kept_texts(words, keep),
-            "factors": _factors(source[copied], row[copied], first[copied], words, seed_words),
+            "factors": factors.column(words),
         }
         return pa.table(out)
 

@@ -51,6 +51,13 @@ def test_repeated_passages_match_brute_force(spark):
     for size in (8 << 20, 2000):
         found = substrings.remove_repeated_passages(docs, block_bytes=size).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
+        given = {i: (text or "").split() for i, text in rows}
+        for r in found:
+            assert len({k for f in r.factors for k in range(f.start, f.start + f.length)}) == r.n_removed
+            for f in r.factors:
+                # each factor is one stretch of its source
+                copied, source = given[r.doc_id][f.start : f.start + f.length], given[f.source_id]
+                assert any(source[k : k + f.length] == copied for k in range(len(source)))
 
 
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (2, 50)])
@@ -90,6 +97,35 @@ def test_benchmark_items_in_documents(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3]
 
 
+def test_items_shorter_than_a_seed_are_found(spark):
+    docs = spark.createDataFrame([(1, "Four short test words."), (2, "words test short four"), (3, "so: FOUR short, test words and more"), (4, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "four short test words"), (2, "..."), (3, "nowhere")], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (3, 1, 1.0)]
+
+
+def test_coverage_matches_tiling_every_pair(spark):
+    rng = random.Random(9)
+    items = [(i, " ".join(rng.choices("abcdefghij", k=rng.choice([2, 6, 30])))) for i in range(8)]
+    docs = [(i, " ".join(rng.choices("abcdefghij", k=80)) + " " + rng.choice(items)[1]) for i in range(30)]
+    found = decontamination.find_benchmark_items(*(spark.createDataFrame(t, f"{k} long, text string") for t, k in ((docs, "doc_id"), (items, "item_id"))))
+
+    def tiled(text: list[str], item: list[str]) -> int:
+        least, free_a, free_b, covered = min(5, len(item)), [True] * len(text), [True] * len(item), 0
+        for n in range(len(item), least - 1, -1):
+            for j in range(len(item) - n + 1):
+                for i in range(len(text) - n + 1):
+                    if text[i : i + n] == item[j : j + n] and all(free_a[i : i + n]) and all(free_b[j : j + n]):
+                        free_a[i : i + n], free_b[j : j + n], covered = [False] * n, [False] * n, covered + n
+        return covered
+
+    got = {(r.doc_id, r.item_id): r.tiled_words for r in found.collect()}
+    true = {(d, i): tiled(x.split(), y.split()) for d, x in docs for i, y in items}
+    assert set(got) == {pair for pair, n in true.items() if n}
+    # where several tilings are greedy, they may cover differently: by little, and seldom
+    assert all(abs(got[pair] - true[pair]) <= 5 for pair in got) and sum(got[p] == true[p] for p in got) >= 0.9 * len(got)
+
+
 def test_best_fit_uses_the_tightest_window():
     lengths = np.array([6, 5, 4, 3, 2, 10])
     window, offset = packing.best_fit(lengths, 10)
