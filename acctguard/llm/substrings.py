@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acctguard.llm.tables import (
-    BLOCK_BYTES, PACKET, in_blocks, joined, packets, text_bytes, unpack,
-)
+from acctguard.llm.tables import PACKET, in_blocks, joined, packets, text_bytes, unpack
 from acctguard.llm.words import Words, find_words, hash_runs, hash_words
 
 NO_ID = np.iinfo(np.int64).max
+#: Text of one block: parsing takes about twenty times its memory.
+PARSED_BYTES = 5 << 20
 RESULT = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
@@ -134,7 +134,7 @@ class Factors:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, seed_words: int = 13, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, seed_words: int = 13, key: str = "doc_id", text: str = "text", block_bytes: int = PARSED_BYTES
 ) -> DataFrame:
     """``docs`` with n_words, n_removed, kept_text and factors.
 
