@@ -5,6 +5,11 @@ mines combinations of URL tokens (host labels, path parts) that go with
 one verdict; rules of enough support and confidence stay.  Each mined rule
 is indexed under its rarest token, so a URL meets only rules that it has
 that token for, and the most confident rule that fits decides.
+
+Tokens that occur in exactly the same examples are one token to the miner.
+Rules that differ only in which of them they name have the same support and
+confidence, and their number would double with every such token.  Any token
+of a group therefore stands for the group.
 """
 
 from __future__ import annotations
@@ -60,7 +65,29 @@ def _tokens() -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts), lambda x: ~x.endswith(":")))
 
 
-def mine_rules(examples: DataFrame, least_support: float = 0.002, least_confidence: float = 0.8) -> DataFrame:
+LEAST_SUPPORT = 0.002
+
+
+def token_groups(examples: DataFrame, least_support: float = LEAST_SUPPORT) -> DataFrame:
+    """(token, group): the tokens in at least that share of ``examples``, those of the same examples in one group.
+
+    There are at most as many as an example has tokens, over ``least_support``.
+    """
+    # tokens of the same examples have equal sums of the examples' hashes
+    mark = F.xxhash64("tokens").cast("decimal(20,0)")
+    seen = examples.select(F.explode("tokens").alias("token"), mark.alias("mark"))
+    seen = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("mark").alias("marks"))
+    groups = seen.where(F.col("n") >= examples.count() * least_support).groupBy("n", "marks")
+    return groups.agg(F.min("token").alias("group"), F.collect_list("token").alias("token")).select(F.explode("token").alias("token"), "group")
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """(keys, tokens) for each row that ``keys`` name, its tokens replaced by their groups; rare tokens go."""
+    tokens = rows.withColumn("token", F.explode_outer("tokens")).join(groups, "token", "left")
+    return tokens.groupBy(*keys).agg(F.collect_set("group").alias("tokens"))
+
+
+def mine_rules(examples: DataFrame, least_support: float = LEAST_SUPPORT, least_confidence: float = 0.8) -> DataFrame:
     """(tokens, verdict, confidence, support) mined from ``examples`` (tokens, verdict)."""
     labelled = examples.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(labelled)
@@ -84,8 +111,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = GIVEN, default: str = "allo
     if examples.isEmpty():
         learned = seen.select("host", "path", F.lit(None).cast("string").alias("mined")).limit(0)
     else:
-        mined = stored(mine_rules(examples), "url_rules")
-        rest = seen.where("given IS NULL").select("host", "path", "tokens").distinct()
+        groups = stored(token_groups(examples), "url_token_groups")
+        numbered = examples.withColumn("_row", F.monotonically_increasing_id())
+        mined = stored(mine_rules(with_groups(numbered, groups, "_row", "verdict")), "url_rules")
+        rest = stored(with_groups(seen.where("given IS NULL").select("host", "path", "tokens").distinct(), groups, "host", "path"), "urls_without_rule")
         common = rest.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
         index = stored(
             mined.withColumn("token", F.explode("tokens")).join(common, "token")
