@@ -27,10 +27,11 @@ BEGINNINGS = (5, 6)
 
 @dataclass
 class ToxicityModel:
-    """Weights by feature number, and the bias."""
+    """Weights by feature number, the bias, and the share of toxic documents, which scores texts without a known feature."""
 
     weights: np.ndarray
     bias: float
+    prior: float
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +110,7 @@ def fit_toxicity(
     if may_learn is not None:
         labels = labels.where(may_learn)
     share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    nothing = ToxicityModel(np.zeros(1 << FEATURE_BITS), -30.0)
+    nothing = ToxicityModel(np.zeros(1 << FEATURE_BITS), -30.0, 0.0)
     if not share:
         return nothing
 
@@ -131,31 +132,33 @@ def fit_toxicity(
         # of the weights' own kind: else each product would convert the whole matrix
         return np.array([np.isin(chosen, s) for s in sets], np.float64)
 
-    found, bias = fit_non_negative(dense(toxic), dense(others), min(float(share), 0.95))
+    prior = min(float(share), 0.95)
+    found, bias = fit_non_negative(dense(toxic), dense(others), prior)
     weights = np.zeros(size)
     weights[chosen] = found
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(weights, bias, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """``docs`` with a column ``score`` from 0 to 1, higher for toxic text; it replaces one of that name.
 
-    Every word of the whole text counts.  Null and empty texts get the
-    score of a text without any known feature.
+    Every word of the whole text counts.  Nothing speaks for or against a
+    text without any known feature, such as a null or empty one: its score
+    is the share of toxic documents among the labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = docs.drop(score)
     names = kept.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value.weights, shared.value.bias
+        weights, bias, prior = shared.value.weights, shared.value.bias, shared.value.prior
         for batch in slices(batches, text):
             row, numbers = _features(batch[text])
             known = weights[numbers] != 0
             both = np.unique((row[known] << FEATURE_BITS) | numbers[known])
-            total = np.bincount(
-                both >> FEATURE_BITS, weights[both & ((1 << FEATURE_BITS) - 1)], minlength=batch.num_rows
-            )
-            yield pa.record_batch([batch[n] for n in names] + [pa.array(_sigmoid(total + bias))], names + [score])
+            of = both >> FEATURE_BITS
+            total = np.bincount(of, weights[both & ((1 << FEATURE_BITS) - 1)], minlength=batch.num_rows)
+            judged = np.where(np.bincount(of, minlength=batch.num_rows) > 0, _sigmoid(total + bias), prior)
+            yield pa.record_batch([batch[n] for n in names] + [pa.array(judged)], names + [score])
 
     return kept.mapInArrow(run, T.StructType(list(kept.schema) + [T.StructField(score, T.DoubleType())]))

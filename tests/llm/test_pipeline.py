@@ -46,7 +46,7 @@ def test_each_stage_takes_out_what_it_should(run):
     labels = [(i, 1, int(i >= 1000)) for i, _ in clean + toxic]
     pieces = run([*clean, *toxic, copy, near, leaked, *odd], labels, [(1, leak), (2, None)])
     assert {p.doc_id for p in pieces} == {i for i, _ in clean} | {2003, 2004, None, 2005}
-    assert all(p.length > 0 and p.offset + p.length <= 20048 for p in pieces)
+    assert all(p.length > 0 and p.offset + p.length <= 2048 for p in pieces)
 
 
 def test_empty_tables(run):
