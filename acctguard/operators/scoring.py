@@ -136,6 +136,23 @@ def review_queue(scored: DataFrame, tier: str = "High") -> DataFrame:
     return scored.where(F.col("risk_tier") == tier).orderBy(F.desc("risk_score"), F.asc("user_id"), *rest)
 
 
+def queue_changes(old: DataFrame, new: DataFrame, tier: str = "High") -> DataFrame:
+    """(user_id, change, old_score, new_score) for each account with a row of ``tier`` in either scored table.
+
+    change is 'entered', 'stayed' or 'left'.  Scores are the highest of the
+    account's rows, null where it has none.
+    """
+
+    def by_account(scored: DataFrame, side: str) -> DataFrame:
+        queued = F.max(F.col("risk_tier") == tier).alias(f"{side}_queued")
+        return scored.groupBy("user_id").agg(F.max("risk_score").alias(f"{side}_score"), queued)
+
+    was, now = (F.coalesce(f"{side}_queued", F.lit(False)) for side in ("old", "new"))
+    change = F.when(was & now, "stayed").when(now, "entered").otherwise("left")
+    both = by_account(old, "old").join(by_account(new, "new"), "user_id", "full")
+    return both.where(was | now).select("user_id", change.alias("change"), "old_score", "new_score")
+
+
 def rule_summary(scored: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """Per rule: signal, weight, hits and description, in rule order (one pass)."""
     hits = scored.agg(*[F.coalesce(F.sum(r.name), F.lit(0)).cast("long").alias(r.name) for r in rules])

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctguard.operators import approximate, cleaning, clusters, history, learning, scoring, synthetic, updates
-from acctguard.plans.batch import clean_rows, scored_rows
+from acctguard.operators import approximate, cleaning, clusters, drift, history, kpis, learning, returns, scoring, synthetic, updates
+from acctguard.plans.batch import clean_rows, read_scored_table, run_clean_job, run_score_job, scored_rows
+from acctguard.schema import RAW_COLUMNS
 from acctguard.session import work_path
 from acctguard.sources import accounts
 from acctguard.streaming import feed as streams
@@ -27,9 +28,8 @@ def merge_into_current_table(spark: SparkSession, current_path: str, messages: D
 def current_accounts_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the current-accounts table from the export and merge the feed into it; returns the visible rows.
 
-    Each version of the table is written to its own folder, so a stopped
-    run resumes from the last written version, and merging messages
-    already applied changes nothing.
+    Each version of the table is written to its own folder.  Merging
+    messages already applied changes nothing.
     """
     out_dir = out_dir or work_path(spark, "current_accounts_upsert")
     start = os.path.join(out_dir, "version=0")
@@ -72,6 +72,32 @@ def account_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.account_takeovers(_images(spark, tables_dir), accounts.raw_accounts(spark, tables_dir))
 
 
+def returning_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New accounts that start at the address of an account closed earlier."""
+    return returns.returning_accounts(accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir))
+
+
+def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each measure has shifted between the export and the accounts' latest images."""
+    return drift.measure_drift(accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir))
+
+
+def monthly_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole batch again on the current accounts; returns who entered, stayed in or left the review queue.
+
+    Writes the current accounts, the cleaned and the scored table, the
+    review queue and the KPI summary under ``out_dir``.
+    """
+    out_dir = out_dir or work_path(spark, "monthly_refresh_job")
+    current_path = os.path.join(out_dir, "current_accounts")
+    current_accounts_upsert(spark, tables_dir, os.path.join(out_dir, "versions")).write.parquet(current_path)
+    cleaned = run_clean_job(spark, spark.read.parquet(current_path).select(*RAW_COLUMNS), os.path.join(out_dir, "clean"))
+    scored = run_score_job(spark, spark.read.parquet(cleaned.clean_path), os.path.join(out_dir, "score"))
+    new = read_scored_table(spark, scored.scored_path)
+    kpis.kpi_summary(kpis.kpi_overview(new)).write.parquet(os.path.join(out_dir, "kpi_summary"))
+    return scoring.queue_changes(scored_rows(spark, tables_dir), new)
+
+
 def ip_account_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.ip_account_clusters(
         accounts.raw_accounts(spark, tables_dir), accounts.account_updates(spark, tables_dir)
