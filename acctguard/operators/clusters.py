@@ -36,6 +36,17 @@ def account_nodes(raw: DataFrame, updates: DataFrame) -> DataFrame:
     return raw.select("user_id").unionByName(upserts).distinct()
 
 
+def labels_on_offer(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """(user_id, ip_address, ip_label): for every edge, the smallest label among the accounts of its address.
+
+    The labels of addresses are stored before they are joined back.  Spark
+    can then split an address that a large share of all accounts have, which
+    it can't while the join rests on the aggregation's partitions.
+    """
+    per_ip = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("ip_label")).checkpoint()
+    return edges.join(per_ip, "ip_address")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, cluster_id): the smallest user_id reachable through shared addresses.
 
@@ -49,8 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.select("user_id", "ip_address").checkpoint()
     labels = nodes.select("user_id", F.col("user_id").alias("label")).checkpoint()
     while True:
-        per_ip = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("ip_label"))
-        offered = edges.join(per_ip, "ip_address").groupBy("user_id").agg(F.min("ip_label").alias("offer"))
+        offered = labels_on_offer(edges, labels).groupBy("user_id").agg(F.min("ip_label").alias("offer"))
         stepped = labels.join(offered, "user_id", "left").select(
             "user_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
@@ -70,7 +80,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def ip_account_clusters(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """(user_id, cluster_id, cluster_size) for every account of the export and the upserts."""
     components = connected_components(account_nodes(raw, updates), ip_edges(raw, updates))
-    sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # stored for the same reason as the labels of addresses: one cluster can hold most accounts
+    sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return components.join(sizes, "cluster_id").select("user_id", "cluster_id", F.col("cluster_size").cast("long"))
 
 

@@ -435,7 +435,7 @@ def sql_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
             rows = spark.read.parquet(path).count()
             results.append((st.name, st.title, "ok", rows, path, None))
         except Exception as exc:  # each statement's failure is reported, not raised
-            results.append((st.name, st.title, "error", None, None, str(exc).splitlines()[0][:500]))
+            results.append((st.name, st.title, "error", None, None, str(exc)))
     return spark.createDataFrame(
         results, "statement STRING, title STRING, status STRING, rows BIGINT, path STRING, error STRING"
     )

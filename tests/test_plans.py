@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from acctguard.operators import kpis, reports, scoring
+from acctguard.operators import clusters, kpis, reports, scoring
 from acctguard.plans import batch
 from acctguard.schema import RAW_SCHEMA
 from acctguard.sources import accounts
@@ -81,3 +81,26 @@ def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, tmp_path):
     accounts.write_csv_table(raw_frame(spark, rows).repartition(3), str(tmp_path / "csv"))
     found = accounts.read_csv_table(spark, str(tmp_path / "csv"), RAW_SCHEMA)
     assert {r.user_id: r.ip_address for r in found.collect()} == {f"U{i}": x for i, x in enumerate(texts)}
+
+
+def test_a_crowded_address_is_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    }
+    accounts_at = spark.range(0, 60_000, 1, 8).select(
+        F.format_string("U%06d", "id").alias("user_id"), F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string")).alias("ip_address")
+    )
+    clusters.checkpoint_dir(spark)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = clusters.labels_on_offer(accounts_at, accounts_at.select("user_id", F.col("user_id").alias("label")))
+        assert len(found.where("ip_label = 'U000001'").collect()) == 54_000
+        found.collect()
+        assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
