@@ -18,18 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctguard.session import work_path
+from acctguard.session import stored
 
 BLOCK_BYTES = 8 << 20
 
 
-def stored(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """``df`` written to the shared work folder, a table for each value of ``by``, and read back, which cuts its lineage."""
-    path = work_path(df.sparkSession, name)
-    df.write.partitionBy(*by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of all texts, with a few for each row."""
     return docs.select(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(16)).alias("b")).first()["b"] or 0

@@ -2,14 +2,13 @@
 
 The graph is bipartite, accounts on one side and addresses on the
 other, so an address shared by millions of accounts is one node with
-many edges, never a list of account pairs.  Components are found by
-min-label propagation with pointer jumping: each round every address
-takes the smallest label among its accounts, every account the smallest
-label among its addresses, and then the label of its label.  Labels are
+many edges, never a list of account pairs.  An address goes by its
+smallest account, its place.  Most accounts have one place or none and
+only follow it; the search for components needs no more than the links
+between places, which come from accounts with several.  Labels are
 account ids, so the final label is the component's smallest user_id.
-Each round's labels are checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor resume from the last
-round.
+Intermediate tables are stored in the shared checkpoint folder, which
+cuts the lineage and lets a lost executor resume from the last one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctguard.operators.updates import day_number
-from acctguard.session import checkpoint_dir
+from acctguard.session import checkpoint_dir, stored
 
 
 def ip_edges(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,45 +42,56 @@ def labels_on_offer(edges: DataFrame, labels: DataFrame) -> DataFrame:
     can then split an address that a large share of all accounts have, which
     it can't while the join rests on the aggregation's partitions.
     """
-    per_ip = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("ip_label")).checkpoint()
-    return edges.join(per_ip, "ip_address")
+    per_ip = edges.join(labels, "user_id").groupBy("ip_address").agg(F.min("label").alias("ip_label"))
+    return edges.join(stored(per_ip, "address-labels"), "ip_address")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(user_id, cluster_id): the smallest user_id reachable through shared addresses.
+def _spread_labels(edges: DataFrame) -> DataFrame:
+    """(user_id, label): the smallest account that ``edges`` (user_id, ip_address) lead to, for each account in them.
 
-    Rounds run until no label changes.  Labels only ever decrease and
-    each is an account of the same component, so this always ends; with
-    pointer jumping it takes about log2 of the longest chain of shared
-    addresses.
+    Each round every account takes the smallest label at its addresses, hands
+    it on to the account it was labelled with, and then takes the label of its
+    label.  Rounds run until no label changes.  Labels only ever decrease and
+    each is an account of the same component, so this always ends, after about
+    log2 of the longest chain of shared addresses.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select("user_id", "ip_address").checkpoint()
-    labels = nodes.select("user_id", F.col("user_id").alias("label")).checkpoint()
+    labels = stored(edges.select("user_id", F.col("user_id").alias("label")).distinct(), "labels")
     while True:
         offered = labels_on_offer(edges, labels).groupBy("user_id").agg(F.min("ip_label").alias("offer"))
-        stepped = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
+        offered = stored(labels.join(offered, "user_id"), "offers")
+        handed_on = offered.select(F.col("label").alias("user_id"), "offer")
+        least = offered.select("user_id", "offer").unionByName(handed_on).groupBy("user_id").agg(F.min("offer").alias("label"))
+        stepped = stored(least, "steps")
         parent = stepped.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "user_id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        jumped = stored(stepped.join(parent, "label").select("user_id", F.least("label", "grand").alias("label")), "labels")
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").where("label <> old").limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    return labels.select("user_id", F.col("label").alias("cluster_id"))
+        if not changed:
+            return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(user_id, cluster_id): the smallest user_id reachable through shared addresses."""
+    edges = stored(edges.select("user_id", "ip_address").where("user_id IS NOT NULL"), "edges")
+    shared = edges.groupBy("ip_address").agg(F.min("user_id").alias("place"), F.max("user_id").alias("last")).where("place < last")
+    at = edges.join(stored(shared.drop("last"), "places"), "ip_address").select("user_id", "place")
+    at = stored(at, "accounts-at-places")
+    firsts = stored(at.groupBy("user_id").agg(F.min("place").alias("first"), F.max("place").alias("last")), "first-places")
+    # an account's places are linked through the first of them
+    links = at.join(firsts.where("first < last"), "user_id").select(F.col("place").alias("user_id"), F.col("first").alias("ip_address"))
+    labels = _spread_labels(stored(links.distinct(), "links"))
+    found = firsts.join(labels.withColumnRenamed("user_id", "first"), "first", "left").select(
+        "user_id", F.coalesce("label", "first").alias("label")
+    )
+    clusters = nodes.join(found, "user_id", "left").select("user_id", F.coalesce("label", "user_id").alias("cluster_id"))
+    return stored(clusters, "clusters")
 
 
 def ip_account_clusters(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """(user_id, cluster_id, cluster_size) for every account of the export and the upserts."""
     components = connected_components(account_nodes(raw, updates), ip_edges(raw, updates))
     # stored for the same reason as the labels of addresses: one cluster can hold most accounts
-    sizes = components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    sizes = stored(components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return components.join(sizes, "cluster_id").select("user_id", "cluster_id", F.col("cluster_size").cast("long"))
 
 
