@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctguard.operators.updates import day_number
@@ -114,9 +114,11 @@ def cluster_risk_summary(clusters: DataFrame, scored: DataFrame, min_size: int =
 # --- growth by day --------------------------------------------------------------------
 #
 # Accounts that the export alone links never part again, so each of its clusters is
-# one node from then on.  Only addresses that bring nodes together later are looked at.
-# They form a small graph, of which there is a copy for each day with the links known by
-# its end.  The clusters of all days are found in one search over these copies.
+# one node from then on.  Later links lead from nodes to places: addresses that several
+# nodes have, or clusters of the export that others come to.  A node joins the first place
+# it comes to and links that place with the others.  So only the links between places have
+# a copy for each day, with those known by its end, and one search finds the clusters of
+# all days.
 
 
 def _later_links(raw: DataFrame, exported: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,16 +130,16 @@ def _later_links(raw: DataFrame, exported: DataFrame, updates: DataFrame) -> tup
     """
     upserts = updates.where(F.col("op") == "upsert").select("user_id", "ip_address", "day")
     seen = upserts.groupBy("user_id", "ip_address").agg(F.min("day").alias("day")).join(exported, "user_id", "left")
-    seen = seen.withColumn("node", F.coalesce("cluster_id", "user_id")).checkpoint()
+    seen = stored(seen.withColumn("node", F.coalesce("cluster_id", "user_id")), "seen")
     created = seen.where("cluster_id IS NULL").groupBy("node").agg(F.min("day").alias("day"), F.lit(1).cast("long").alias("accounts"))
     nodes = exported.groupBy(F.col("cluster_id").alias("node")).agg(F.lit(0).alias("day"), F.count(F.lit(1)).alias("accounts"))
     places = raw.where("ip_address IS NOT NULL").select("user_id", "ip_address").join(exported, "user_id")
-    places = places.groupBy("ip_address").agg(F.min("cluster_id").alias("place"))
+    places = stored(places.groupBy("ip_address").agg(F.min("cluster_id").alias("place")), "exported-places")
     # no account id begins like this
     address = F.coalesce("place", F.concat(F.lit("\uffffaddress "), F.col("ip_address")))
     links = seen.where("ip_address IS NOT NULL").join(places, "ip_address", "left").select("node", address.alias("address"), "day")
     links = links.where("node <> address").groupBy("node", "address").agg(F.min("day").alias("day"))
-    return nodes.unionByName(created).checkpoint(), links.checkpoint()
+    return stored(nodes.unionByName(created), "nodes"), stored(links, "later-links")
 
 
 def cluster_growth_by_day(
@@ -157,36 +159,65 @@ def cluster_growth_by_day(
     updates = updates.withColumn("day", day).where(F.col("day") <= days)
     exported = connected_components(raw.select("user_id").distinct(), ip_edges(raw, updates.limit(0)))
     nodes, links = _later_links(raw, exported, updates)
+    visited = links.groupBy("address").agg(F.count(F.lit(1)).alias("visitors"))
+    own = nodes.select(F.col("node").alias("address"), F.lit(True).alias("own"))
+    # an address that one node alone has links nothing
+    places = stored(visited.join(own, "address", "left").where("own OR visitors > 1").select("address"), "later-places")
+    place_nodes = places.withColumnRenamed("address", "node")
+    links = stored(links.join(places, "address").select("node", "address", "day"), "links-to-places")
+
+    visits = links.join(place_nodes, "node", "left_anti")
+    first = visits.groupBy("node").agg(F.min(F.struct("day", "address")).alias("first"))
+    first = stored(first.select("node", F.col("first.address").alias("place"), F.col("first.day").alias("joined")), "first-visits")
+    onward = visits.join(first, "node").where("address <> place").select(F.col("place").alias("node"), "address", "day")
+    between = onward.unionByName(links.join(place_nodes, "node", "left_semi"))
+    between = stored(between.groupBy("node", "address").agg(F.min("day").alias("day")), "links-between-places")
+
+    named = [F.format_string("%04d %s", "day", c) for c in ("node", "address")]
+    copies = between.withColumn("day", F.explode(F.sequence("day", F.lit(days)))).select(
+        F.inline(F.array(*[F.struct(n.alias("user_id"), named[1].alias("ip_address")) for n in named]))
+    ).distinct()
+    copies = stored(copies, "links-by-day")
+    roots = connected_components(copies.select("user_id").distinct(), copies).select(
+        F.substring("user_id", 1, 4).cast("int").alias("day"), F.expr("substring(user_id, 6)").alias("place"),
+        F.expr("substring(cluster_id, 6)").alias("root"),
+    )
 
-    def on_each_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", F.explode(F.sequence(F.greatest("day", F.lit(1)), F.lit(days))))
-
-    # the cluster behind an address of the export is linked with it from the start
-    hubs = links.join(nodes, links.address == nodes.node, "left_semi").select(F.col("address").alias("node"), "address", F.lit(1).alias("day")).distinct()
-    named = F.format_string("%04d %s", F.col("day"), F.col("node"))
-    edges = on_each_day(links.unionByName(hubs)).select(
-        named.alias("user_id"), F.format_string("%04d %s", "day", "address").alias("ip_address")
+    # who came to each place on which day; ``was`` is the largest cluster that came as a whole
+    nodes = nodes.withColumnRenamed("day", "since")
+    came = nodes.join(first, "node").select(
+        "place", F.col("joined").alias("day"), "node", "accounts", F.when(F.col("since") < F.col("joined"), F.col("accounts")).alias("was")
+    )
+    stay = nodes.join(place_nodes, "node").select(
+        F.col("node").alias("place"), F.lit(0).alias("day"), "node", "accounts", F.lit(None).cast("long").alias("was")
     )
-    joined = connected_components(edges.select("user_id").distinct(), edges)
-    clusters = joined.select(
-        F.substring("user_id", 1, 4).cast("int").alias("day"), F.expr("substring(user_id, 6)").alias("node"),
-        F.expr("substring(cluster_id, 6)").alias("cluster_id"),
+    arrivals = came.unionByName(stay).groupBy("place", "day").agg(
+        F.sum("accounts").alias("accounts"), F.min("node").alias("smallest"), F.max("was").alias("was")
     )
-    linked = links.select("node").unionByName(hubs.select("node")).distinct()
-    # nodes that nothing new is linked with stay as they are; single accounts are no clusters
-    kept = nodes.where("accounts > 1").join(linked, "node", "left_anti").withColumnRenamed("day", "since")
-    kept = kept.withColumn("day", F.lit(0)).transform(on_each_day).select(
-        "day", F.col("node").alias("cluster_id"), F.col("accounts").alias("cluster_size"), F.col("accounts").alias("size_before")
+    so_far = Window.partitionBy("place").orderBy("day")
+    spans = arrivals.select(
+        "place", F.col("day").alias("since"), F.coalesce(F.lead("day").over(so_far) - 1, F.lit(days)).alias("until"),
+        F.sum("accounts").over(so_far).alias("accounts"), F.min("smallest").over(so_far).alias("smallest"), "was",
     )
-    present = on_each_day(nodes.withColumn("since", F.col("day")).join(linked, "node", "left_semi"))
-    members = present.join(clusters, ["day", "node"], "left").withColumn("cluster_id", F.coalesce("cluster_id", "node"))
-    members = members.select("day", "node", "since", "accounts", "cluster_id").checkpoint()
-    sizes = members.groupBy("day", "cluster_id").agg(F.sum("accounts").alias("size")).checkpoint()
-    # where each node was the day before: in the export's own cluster, in a cluster of that day, or nowhere
-    earlier = members.join(sizes, ["day", "cluster_id"]).select((F.col("day") + 1).alias("day"), "node", F.col("size").alias("was"))
-    exported_size = F.when((F.col("day") == 1) & (F.col("since") == 0), F.col("accounts")).otherwise(F.lit(0))
-    grown = members.join(earlier, ["day", "node"], "left").groupBy("day", "cluster_id").agg(
-        F.max(F.coalesce("was", exported_size)).alias("size_before")
+    daily = spans.withColumn("day", F.explode(F.sequence("since", "until"))).withColumn("was", F.when(F.col("day") == F.col("since"), F.col("was")))
+    members = stored(
+        daily.join(roots, ["day", "place"], "left")
+        .select("day", "place", F.coalesce("root", "place").alias("root"), "accounts", "smallest", "was"),
+        "places-by-day",
+    )
+    sizes = members.groupBy("day", "root").agg(F.sum("accounts").alias("cluster_size"), F.min("smallest").alias("cluster_id"))
+    sizes = stored(sizes, "sizes-by-day")
+    earlier = members.join(sizes, ["day", "root"]).select((F.col("day") + 1).alias("day"), "place", F.col("cluster_size").alias("earlier"))
+    before = members.join(earlier, ["day", "place"], "left").groupBy("day", "root").agg(
+        F.coalesce(F.greatest(F.max("was"), F.max("earlier")), F.lit(0)).cast("long").alias("size_before")
+    )
+    grown = sizes.where("day > 0 AND cluster_size > 1").join(before, ["day", "root"])
+
+    # clusters of the export stay as they are until they come to a place; single accounts are no clusters
+    apart = nodes.where("accounts > 1").join(place_nodes, "node", "left_anti").join(first, "node", "left")
+    apart = apart.withColumn("until", F.coalesce(F.col("joined") - 1, F.lit(days))).where("until > 0").select(
+        F.explode(F.sequence(F.lit(1), "until")).alias("day"), F.col("node").alias("cluster_id"),
+        F.col("accounts").alias("cluster_size"), F.col("accounts").alias("size_before"),
     )
-    grown = sizes.where("size > 1").join(grown, ["day", "cluster_id"]).select("day", "cluster_id", F.col("size").alias("cluster_size"), "size_before")
-    return kept.unionByName(grown).withColumn("day", F.date_add(F.lit(first_day), F.col("day") - 1))
+    found = apart.unionByName(grown.select("day", "cluster_id", "cluster_size", "size_before"))
+    return found.withColumn("day", F.date_add(F.lit(first_day), F.col("day") - 1))

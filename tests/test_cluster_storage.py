@@ -33,3 +33,15 @@ def test_only_links_between_addresses_are_searched(spark, monkeypatch):
     found = clusters.ip_account_clusters(raw, spark.createDataFrame([], UPDATES)).collect()
     assert {(r.cluster_id, r.cluster_size) for r in found} == {("U000", 200)} and len(found) == 200
     assert searched == [2]
+
+
+def test_growth_stores_no_copy_of_each_account_for_each_day(spark):
+    raw = _crowd(spark, 40_000).withColumn("op", F.lit("upsert"))
+    # everyone with an own address comes to the crowded one on the second day
+    moves = raw.where("ip_address <> 'hot'").select("user_id", F.lit("hot").alias("ip_address"), F.lit(dt.datetime(2026, 3, 2, 12)).alias("updated_at"), "op")
+    before = _stored_bytes(spark)
+    found = clusters.cluster_growth_by_day(raw, moves, days=20).collect()
+    assert sorted((r.day.day, r.cluster_size, r.size_before) for r in found) == [
+        (1, 20_000, 20_000), (2, 40_000, 20_000), *[(day, 40_000, 40_000) for day in range(3, 21)]
+    ]
+    assert _stored_bytes(spark) - before < 40_000 * 100
