@@ -8,6 +8,7 @@ from per-partition candidates, which keeps the shuffle small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -67,16 +68,25 @@ def approx_quartiles(
 
 
 def _local_heavy(share: float, column: str):
+    """Proposes the values with ``share`` of a partition's rows, keeping at most 2 / ``share`` counts between batches.
+
+    When there are more, all counts are lowered by the largest that has to
+    go.  Each time that takes as much from all others that stay, so what a value has
+    lost comes to less than half of ``share``, and is allowed for in the end.
+    """
+    most = math.ceil(2 / share)
+
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = []
-        rows = 0
+        counts = pd.Series(dtype="int64")
+        rows = lost = 0
         for batch in batches:
             rows += len(batch)
-            counts.append(batch[column].value_counts(dropna=True))
-        if not counts:
-            return
-        merged = pd.concat(counts).groupby(level=0).sum()
-        heavy = merged[merged >= max(share * rows, 1)]
+            counts = counts.add(batch[column].value_counts(dropna=True), fill_value=0).astype("int64")
+            if len(counts) > most:
+                cut = int(counts.nlargest(most + 1).iloc[-1])
+                counts = counts[counts > cut] - cut
+                lost += cut
+        heavy = counts[counts + lost >= max(share * rows, 1)]
         yield pd.DataFrame({column: heavy.index.astype("object")})
 
     return per_partition
@@ -89,7 +99,7 @@ def heavy_values(
 
     A value with that share overall has it within at least one input
     partition, so each partition proposes its own heavy values (at most
-    1/share each, counted in Arrow batches).  The candidates are then
+    2/share each, counted in Arrow batches).  The candidates are then
     counted exactly: through a broadcast semi-join when there are at most
     ``broadcast_limit`` of them, otherwise by a plain grouped count.
     Nulls are ignored; the share is of all rows, nulls included.
