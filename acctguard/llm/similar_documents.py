@@ -78,6 +78,17 @@ def _signatures(tokens: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndar
     return np.unique(np.concatenate(found))
 
 
+def _sketch(tokens: np.ndarray) -> bytes:
+    """One bit per token or more: whether an odd number of the set's tokens fall on it.
+
+    Each token that only one of two sets has changes one bit at most, so
+    their sketches differ in no more bits than the sets differ in tokens.
+    """
+    bits = max(64, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: int) -> DataFrame:
     """Each document's set size and two hashes of its set; with signatures and the set where it may have a match."""
     blocks = max(1, -(-text_bytes(docs) // block_bytes))
@@ -129,6 +140,7 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: in
             "set_b": pa.array(signed[:, 1]),
             "signatures": pa.array(signatures, pa.list_(pa.int64())),
             "shingles": pa.array([s.tobytes() if o else None for s, o in zip(sets, open_)], pa.binary()),
+            "sketch": pa.array([_sketch(s) if o else None for s, o in zip(sets, open_)], pa.binary()),
         })
 
     rarity = (
@@ -137,7 +149,7 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int, block_bytes: in
     )
     return dealt.groupBy("_block").cogroup(rarity.groupBy("_block")).applyInArrow(
         profile,
-        "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, shingles binary",
+        "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>, shingles binary, sketch binary",
     )
 
 
@@ -186,29 +198,81 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], signatures: list[np.ndarray]
     return found
 
 
+def _maybe_alike(ids: np.ndarray, size: np.ndarray, sketches: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets whose sketches allow them to be alike; alike sets always end up joined."""
+    width = min(map(len, sketches))
+    # a longer sketch folds into the shorter one of the same set
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    left, found = np.arange(len(ids)), []
+    while len(left) > 1:
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            x = queue.pop()
+            apart = np.bitwise_count(bits[left] ^ bits[x]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (size[left] + size[x]) * (100 - percent)
+            found += [(int(ids[x]), int(ids[y])) for y in left[near]]
+            queue += left[near].tolist()
+            left = left[~near]
+    return found
+
+
+def _split_places(near: DataFrame, sets: DataFrame, postings: DataFrame, weight: int, percent: int) -> DataFrame:
+    """(doc_id, component) again for the documents of ``near``, joined only where their sketches allow a link.
+
+    The more documents there are, the more of them chance signatures
+    connect.  Sketches are a small part of a set's size, so they can travel
+    once for each signature where whole sets can't.
+    """
+    signed = postings.select("doc_id", "n_shingles", "signature").join(near.select("doc_id"), "doc_id")
+    signed = signed.join(sets.select("doc_id", "sketch"), "doc_id")
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("signature", "ascending"), ("doc_id", "ascending")])
+        sign, ids, size = (table[c].to_numpy() for c in ("signature", "doc_id", "n_shingles"))
+        sketches = unpack(table["sketch"], np.uint64)
+        edges = np.concatenate([[0], np.flatnonzero(sign[1:] != sign[:-1]) + 1, [len(sign)]]).tolist()
+        links = {x for a, b in zip(edges, edges[1:]) for x in _maybe_alike(ids[a:b], size[a:b], sketches[a:b], percent)}
+        a, b = zip(*sorted(links)) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    tasks = max(1, -(-weight // (GROUP_SHINGLES // 4)))
+    links = signed.withColumn("task", F.pmod(F.xxhash64("signature"), F.lit(tasks))).groupBy("task").applyInArrow(meet, "a long, b long")
+    return components(links).select(F.col("node").alias("doc_id"), "component")
+
+
 def _compare(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between alike ``sets`` that share a signature, enough of them to connect each group.
 
     Sets that signatures connect are compared in one place, so that each
-    set travels once.  Where these are too many, each signature has a place
-    of its own, cut into pairs of chunks if need be.
+    set travels once.  Where these are too many, their sketches part them
+    first.  What is still too much for one place has a place for each
+    signature, cut into pairs of chunks if need be.
     """
+    sizes = postings.select("doc_id", "n_shingles").distinct()
+
+    def weighed(near: DataFrame) -> tuple[DataFrame, DataFrame]:
+        weights = stored(sizes.join(near, "doc_id").groupBy("component").agg(F.sum("n_shingles").alias("weight")), "weights")
+        return stored(near.join(weights, "component"), "places"), weights
+
     near = components(postings.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    near = near.withColumnRenamed("node", "doc_id")
-    sized = postings.select("doc_id", "n_shingles").distinct().join(near, "doc_id")
-    weights = stored(sized.groupBy("component").agg(F.sum("n_shingles").alias("weight")), "weights")
-    near = stored(near.join(weights, "component"), "places")
-    whole = near.where(F.col("weight") <= GROUP_SHINGLES).select("doc_id", F.xxhash64("component").alias("place"))
+    near, weights = weighed(near.withColumnRenamed("node", "doc_id"))
+    crowded = F.col("weight") > GROUP_SHINGLES
+    too_much = weights.where(crowded).agg(F.sum("weight")).first()[0]
+    if too_much:
+        parted = _split_places(near.where(crowded), sets, postings, too_much, percent)
+        near, weights = weighed(near.where(~crowded).select("doc_id", "component").unionByName(parted))
+    whole = near.where(~crowded).select("doc_id", F.xxhash64("component").alias("place"))
     whole = whole.join(sets.select("doc_id", "signatures", "shingles"), "doc_id")
-    chunks = F.ceil(F.col("sign_weight") / GROUP_SHINGLES).cast("int")
+    signed = postings.select("doc_id", "n_shingles", "signature").join(near.where(crowded).select("doc_id", "component"), "doc_id")
+    met = signed.groupBy("component", "signature").agg(F.sum("n_shingles").alias("sign_weight"), F.count(F.lit(1)).alias("n"))
     cut = (
-        postings.join(near.where(F.col("weight") > GROUP_SHINGLES).select("doc_id"), "doc_id")
-        .select("doc_id", "signature", chunks.alias("chunks"))
+        signed.join(met.where("n > 1"), ["component", "signature"])
+        .withColumn("chunks", F.ceil(F.col("sign_weight") / GROUP_SHINGLES).cast("int"))
         .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(
             "doc_id", F.array("signature").alias("signatures"),
-            F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
+            F.xxhash64("component", "signature", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
         )
         .join(sets.select("doc_id", "shingles"), "doc_id")
     )
@@ -259,12 +323,12 @@ def group_similar(
     postings = open_.select("doc_id", "n_shingles", F.explode("signatures").alias("signature"))
     shared = stored(
         postings.groupBy("signature")
-        .agg(F.min("doc_id").alias("first"), F.sum("n_shingles").alias("sign_weight"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1"),
         "signatures",
     )
     postings = stored(postings.join(shared, "signature").drop("n"), "postings")
-    sets = profiles.where("signatures IS NOT NULL").select("doc_id", "n_shingles", "signatures", "shingles")
+    sets = profiles.where("signatures IS NOT NULL").select("doc_id", "n_shingles", "signatures", "shingles", "sketch")
     links = _compare(sets, postings, percent)
     found = components(links)
     groups_of = stored(

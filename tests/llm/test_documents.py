@@ -265,3 +265,22 @@ def test_mined_rules_may_need_many_tokens(spark):
     rows = [(tokens, "block")] * 5 + [([t for t in tokens if t != left], "allow") for left in tokens for _ in range(5)]
     blocking = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).where("verdict = 'block'")
     assert [r.tokens for r in blocking.collect()] == [tokens]
+
+
+def test_crowded_groups_are_parted_by_sketches(spark, monkeypatch):
+    rows = [r for r in _texts() if r[0] is not None]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(similar_documents.group_similar(docs, 3, 80).collect())
+    parted, part = [], similar_documents._split_places
+    monkeypatch.setattr(similar_documents, "_split_places", lambda *args: parted.append(1) or part(*args))
+    monkeypatch.setattr(similar_documents, "GROUP_SHINGLES", 300)
+    assert sorted(similar_documents.group_similar(docs, 3, 80).collect()) == expected and parted
+
+
+def test_sketches_join_all_alike_sets_and_no_strangers():
+    rng = np.random.default_rng(5)
+    base, other = (rng.integers(0, 2**63, 300).astype(np.uint64) for _ in range(2))
+    sets = [base, base[:250], np.concatenate([base[:275], other[:25]]), other, other[:260]]
+    sketches = [np.frombuffer(similar_documents._sketch(s), np.uint64) for s in sets]
+    found = similar_documents._maybe_alike(np.arange(5), np.array([len(s) for s in sets]), sketches, 80)
+    assert sorted(found) == [(0, 1), (0, 2), (3, 4)]
