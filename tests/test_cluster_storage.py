@@ -45,3 +45,12 @@ def test_growth_stores_no_copy_of_each_account_for_each_day(spark):
         (1, 20_000, 20_000), (2, 40_000, 20_000), *[(day, 40_000, 40_000) for day in range(3, 21)]
     ]
     assert _stored_bytes(spark) - before < 40_000 * 100
+
+
+def test_summary_stores_a_few_bytes_for_each_account(spark):
+    raw = _crowd(spark, 40_000)
+    scored = raw.select("user_id", F.lit("High").alias("risk_tier"), F.lit(1).alias("is_bot_label"), F.lit(70.0).alias("risk_score"))
+    before = _stored_bytes(spark)
+    found = clusters.ip_account_clusters(raw, raw.withColumn("op", F.lit("delete")))
+    assert [tuple(r) for r in clusters.cluster_risk_summary(found, scored).collect()] == [("U0000000", 20_000, 20_000, 20_000, 70.0)]
+    assert _stored_bytes(spark) - before < 40_000 * 100
