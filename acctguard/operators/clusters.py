@@ -22,11 +22,16 @@ from acctguard.operators.updates import day_number
 from acctguard.session import checkpoint_dir, stored
 
 
-def ip_edges(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """Distinct (user_id, ip_address) pairs from the export and from upsert messages."""
+def addresses_seen(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """(user_id, ip_address) of every export row and upsert message with an address, repeated pairs included."""
     export = raw.select("user_id", "ip_address")
     upserts = updates.where(F.col("op") == "upsert").select("user_id", "ip_address")
-    return export.unionByName(upserts).where(F.col("ip_address").isNotNull()).distinct()
+    return export.unionByName(upserts).where(F.col("ip_address").isNotNull())
+
+
+def ip_edges(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Distinct (user_id, ip_address) pairs from the export and from upsert messages."""
+    return addresses_seen(raw, updates).distinct()
 
 
 def account_nodes(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -70,9 +75,13 @@ def _spread_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(user_id, cluster_id): the smallest user_id reachable through shared addresses."""
-    edges = stored(edges.select("user_id", "ip_address").where("user_id IS NOT NULL"), "edges")
+def linked_accounts(edges: DataFrame) -> DataFrame:
+    """(user_id, cluster_id) for each account that shares an address: the smallest user_id reachable through such addresses.
+
+    ``edges`` (user_id, ip_address) may repeat.  They are read twice rather
+    than stored, as most accounts share no address and are dropped at once.
+    """
+    edges = edges.select("user_id", "ip_address").where("user_id IS NOT NULL")
     shared = edges.groupBy("ip_address").agg(F.min("user_id").alias("place"), F.max("user_id").alias("last")).where("place < last")
     at = edges.join(stored(shared.drop("last"), "places"), "ip_address").select("user_id", "place")
     at = stored(at, "accounts-at-places")
@@ -80,19 +89,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # an account's places are linked through the first of them
     links = at.join(firsts.where("first < last"), "user_id").select(F.col("place").alias("user_id"), F.col("first").alias("ip_address"))
     labels = _spread_labels(stored(links.distinct(), "links"))
-    found = firsts.join(labels.withColumnRenamed("user_id", "first"), "first", "left").select(
-        "user_id", F.coalesce("label", "first").alias("label")
+    return firsts.join(labels.withColumnRenamed("user_id", "first"), "first", "left").select(
+        "user_id", F.coalesce("label", "first").alias("cluster_id")
     )
-    clusters = nodes.join(found, "user_id", "left").select("user_id", F.coalesce("label", "user_id").alias("cluster_id"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(user_id, cluster_id): the smallest user_id reachable through shared addresses."""
+    clusters = nodes.join(linked_accounts(edges), "user_id", "left").select("user_id", F.coalesce("cluster_id", "user_id").alias("cluster_id"))
     return stored(clusters, "clusters")
 
 
 def ip_account_clusters(raw: DataFrame, updates: DataFrame) -> DataFrame:
-    """(user_id, cluster_id, cluster_size) for every account of the export and the upserts."""
-    components = connected_components(account_nodes(raw, updates), ip_edges(raw, updates))
+    """(user_id, cluster_id, cluster_size) for every account of the export and the upserts.
+
+    Accounts on their own are added last, with a fixed size of 1, so a query
+    that asks for larger clusters never looks them up.
+    """
+    linked = stored(linked_accounts(addresses_seen(raw, updates)), "clusters")
     # stored for the same reason as the labels of addresses: one cluster can hold most accounts
-    sizes = stored(components.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
-    return components.join(sizes, "cluster_id").select("user_id", "cluster_id", F.col("cluster_size").cast("long"))
+    sizes = stored(linked.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
+    alone = account_nodes(raw, updates).where("user_id IS NOT NULL").join(linked, "user_id", "left_anti")
+    return linked.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_size").unionByName(
+        alone.select("user_id", F.col("user_id").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size"))
+    )
 
 
 def cluster_risk_summary(clusters: DataFrame, scored: DataFrame, min_size: int = 2) -> DataFrame:
@@ -157,7 +177,7 @@ def cluster_growth_by_day(
     checkpoint_dir(spark)
     day = F.greatest(day_number(F.col("updated_at"), first_day) + 1, F.lit(1))
     updates = updates.withColumn("day", day).where(F.col("day") <= days)
-    exported = connected_components(raw.select("user_id").distinct(), ip_edges(raw, updates.limit(0)))
+    exported = connected_components(raw.select("user_id").distinct(), addresses_seen(raw, updates.limit(0)))
     nodes, links = _later_links(raw, exported, updates)
     visited = links.groupBy("address").agg(F.count(F.lit(1)).alias("visitors"))
     own = nodes.select(F.col("node").alias("address"), F.lit(True).alias("own"))

@@ -54,3 +54,13 @@ def test_summary_stores_a_few_bytes_for_each_account(spark):
     found = clusters.ip_account_clusters(raw, raw.withColumn("op", F.lit("delete")))
     assert [tuple(r) for r in clusters.cluster_risk_summary(found, scored).collect()] == [("U0000000", 20_000, 20_000, 20_000, 70.0)]
     assert _stored_bytes(spark) - before < 40_000 * 100
+
+
+def test_accounts_that_share_no_address_are_not_stored(spark):
+    own = spark.range(40_000).select(F.format_string("U%07d", "id").alias("user_id"), F.concat(F.lit("ip"), F.col("id")).alias("ip_address"))
+    raw = own.unionByName(spark.createDataFrame([("V1", "ip7"), (None, "ip7"), ("V2", None)], "user_id string, ip_address string"))
+    before = _stored_bytes(spark)
+    found = clusters.ip_account_clusters(raw, raw.withColumn("op", F.lit("delete")))
+    assert _stored_bytes(spark) - before < 40_000
+    assert {tuple(r) for r in found.where("cluster_size > 1").collect()} == {("U0000007", "U0000007", 2), ("V1", "U0000007", 2)}
+    assert found.where("cluster_size = 1 AND cluster_id = user_id").count() == 40_000  # V2 in place of the one that V1 shares with
