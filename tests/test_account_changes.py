@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from acctguard.operators import returns, scoring
+from acctguard.operators import cleaning, returns, scoring, updates
 from acctguard.plans import batch, feed
 from acctguard.schema import NUMERIC_COLUMNS, RAW_COLUMNS
 from tests.rows import account, raw_frame
@@ -105,3 +105,27 @@ def test_refresh_writes_its_tables_and_tells_who_moved(spark, odd_tables, tmp_pa
     assert {tuple(r) for r in changes} == expected and len(changes) == len(expected)
     same = batch.scored_rows(spark, odd_tables)
     assert all(r.change == "stayed" and r.old_score == r.new_score for r in scoring.queue_changes(same, same).collect())
+
+
+def test_refresh_removes_copies_once_and_sorts_no_scores(spark, small_tables, tmp_path, monkeypatch):
+    calls, dedupe = [], cleaning.dedupe_rows
+    monkeypatch.setattr(cleaning, "dedupe_rows", lambda df: calls.append(1) or dedupe(df))
+    changes = feed.monthly_refresh_job(spark, small_tables, str(tmp_path))
+    assert len(calls) == 1
+    assert "FullOuter" not in changes._jdf.queryExecution().optimizedPlan().toString()
+    current = spark.read.parquet(str(tmp_path / "current_accounts")).select(*RAW_COLUMNS)
+    assert current.count() == current.distinct().count()
+
+
+def test_repeated_and_late_messages_merge_to_the_same_table(spark):
+    # Made-up messages: U1 has two images, U2 is closed, U3 is new.
+    raw = raw_frame(spark, [account(user_id=u) for u in ("U1", "U1", "U2", "U4")])
+    at = [dt.datetime(2026, 3, day) for day in range(1, 5)]
+    rows = [(1, "U1", at[0], at[0], "upsert", 5), (2, "U1", at[1], at[1], "upsert", 7), (3, "U2", at[2], at[2], "delete", 9), (4, "U3", at[3], at[3], "upsert", 1)]
+    given = spark.createDataFrame(rows, "update_id long, user_id string, updated_at timestamp, received_at timestamp, op string, reports long")
+    messages = given.join(raw.drop("user_id", "reports").limit(1))
+    once = updates.merge_updates(updates.initial_current_table(raw), messages)
+    again = updates.merge_updates(once, messages.where("update_id < 4").unionByName(messages))
+    expected = {("U1", 7, False), ("U2", None, True), ("U3", 1, False), ("U4", 0, False)}
+    for table in (once, again):
+        assert sorted(tuple(r) for r in table.select("user_id", "reports", "_deleted").collect()) == sorted(expected)

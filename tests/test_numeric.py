@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctguard.functions import numeric as N
+from acctguard.operators.scoring import score_from_flags
 
 
 def _round(q: Fraction, mode: str) -> int:
@@ -79,3 +80,9 @@ def test_means_from_units_round_the_exact_mean(spark):
     for row in out:
         exact = sum(Fraction(str(v)) for v in groups[row.g]) / len(groups[row.g])
         assert row.m == _round(exact * 10, N.HALF_UP) / 10
+
+
+def test_scores_round_exactly_for_every_total(spark):
+    for total in (3, 8, 16, 140, 999, 2000):
+        rows = spark.range(total + 1).select("id", score_from_flags(F.col("id"), total).alias("score")).collect()
+        assert all(r.score == _round(Fraction(1000 * r.id, total), N.HALF_EVEN) / 10 for r in rows)
